@@ -14,14 +14,12 @@ from snapmart.config import (
 )
 from snapmart.functions.text import _col, null_if_token, piece, unicode_trim
 
-_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_integer(c, type_name: str = "int") -> Column:
     """Whole-number text (optional sign, surrounding spaces) as an integer, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(_INTEGER), c.try_cast(type_name))
+    return _col(c).try_cast(type_name)
 
 
 def parse_decimal(c) -> Column:
@@ -39,7 +37,7 @@ def parse_money(c) -> Column:
     4099999.9999999995.
     """
     c = _col(c)
-    amount = parse_decimal(F.regexp_replace(c, "[€MK]", ""))
+    amount = parse_decimal(F.translate(c, "€MK", ""))
     scale = (F.when(c.contains("M"), F.lit(MILLION))
              .when(c.contains("K"), F.lit(THOUSAND))
              .otherwise(F.lit(1.0)))
@@ -73,7 +71,7 @@ def height_range(c) -> Column:
     """Text after the first ``'('`` up to a second one, trailing ``')'`` removed; NULL without ``'('``."""
     c = _col(c)
     inner = piece(c, r"\(", 1)
-    return F.when(c.contains("("), F.regexp_replace(inner, r"\)+$", ""))
+    return F.when(c.contains("("), F.rtrim(inner, F.lit(")")))
 
 
 def range_bounds(c) -> tuple[Column, Column]:
@@ -100,8 +98,7 @@ def parse_joined_date(c) -> Column:
 def contract_year(c) -> Column:
     """The first run of four decimal digits as an int: ``'Jun 30, 2022'`` -> 2022."""
     c = _col(c)
-    return F.when(c.rlike("[0-9]{4}"),
-                  F.regexp_extract(c, "([0-9]{4})", 1).try_cast("int"))
+    return F.regexp_extract(c, "([0-9]{4})", 1).try_cast("int")
 
 
 def height_to_cm(c) -> Column:
@@ -112,7 +109,7 @@ def height_to_cm(c) -> Column:
     give NULL.
     """
     c = _col(c)
-    cm = parse_integer(F.regexp_replace(c, "cm", ""))
+    cm = parse_integer(F.replace(c, F.lit("cm"), F.lit("")))
     feet = parse_integer(piece(c, "'", 0, 2))
     inch_text = F.regexp_replace(piece(c, "'", 1, 2), '"$', "")
     inches = F.when(inch_text == "", F.lit(0)).otherwise(parse_integer(inch_text))
@@ -123,8 +120,8 @@ def height_to_cm(c) -> Column:
 def weight_to_kg(c) -> Column:
     """Whole kilograms from ``'70kg'`` or pounds such as ``'154lbs'`` (times 0.453, truncated)."""
     c = _col(c)
-    kg = parse_integer(F.regexp_replace(c, "kg", ""))
-    pounds = parse_integer(F.regexp_replace(c, "lbs", ""))
+    kg = parse_integer(F.replace(c, F.lit("kg"), F.lit("")))
+    pounds = parse_integer(F.replace(c, F.lit("lbs"), F.lit("")))
     return (F.when(c.contains("kg"), kg)
             .when(c.contains("lbs"), (pounds * F.lit(KG_PER_POUND)).cast("int")))
 

@@ -56,7 +56,7 @@ def clean_name(c) -> Column:
     A digit is any Unicode decimal digit. ``'10 A. Novak'`` gives ``'A. Novak'``,
     ``'Ann 2 Lee'`` gives ``'Ann'`` and ``'123'`` gives NULL.
     """
-    return unicode_trim(first_match(c, r"(?U)(\D+)"))
+    return null_if_blank(unicode_trim(F.regexp_extract(_col(c), r"(\P{Nd}+)", 1)))
 
 
 def repair_logo_url(c, prefix: str = LOGO_URL_PREFIX) -> Column:
@@ -74,7 +74,7 @@ def text_after_tag(c) -> Column:
     ``'<span class="pos">ST'`` gives ``'ST'``, ``'<b>ST</b>'`` gives ``''`` and
     text with no tag gives NULL.
     """
-    return first_match(c, r"(?sU)<.*>(\w*)")
+    return first_match(c, r"(?s)<.*>([\p{L}\p{Nd}_]*)")
 
 
 def text_between_tags(c) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.config import NA_TOKENS
-from snapmart.functions.text import unicode_trim
+from snapmart.functions.text import null_if_token, unicode_trim
 
 
 def _string_columns(df: DataFrame) -> list[str]:
@@ -23,8 +23,8 @@ def trim_strings(df: DataFrame, columns=None) -> DataFrame:
 def blank_to_null(df: DataFrame, columns=None, tokens=NA_TOKENS) -> DataFrame:
     """Turn ``''`` and exact missing-value tokens into NULL in every text column."""
     targets = set(columns if columns is not None else _string_columns(df))
-    return df.select(*[F.when(~F.col(c).isin("", *tokens), F.col(c)).alias(c)
-                       if c in targets else F.col(c) for c in df.columns])
+    return df.select(*[null_if_token(c, tokens).alias(c) if c in targets else F.col(c)
+                       for c in df.columns])
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -25,3 +25,18 @@ def keep_frequent(df: DataFrame, column: str, min_count: int = 2) -> DataFrame:
     frequent = (value_counts(df, column, "_kf_n")
                 .where(F.col("_kf_n") >= min_count).select(column))
     return df.join(checked_broadcast(frequent), column, "left_semi")
+
+
+def flag_frequent(df: DataFrame, column: str, flag: str, min_count: int = 2,
+                  counts_from: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``flag``: whether ``column`` is non-NULL and occurs at least ``min_count`` times.
+
+    Counts come from ``counts_from`` (default ``df``), which may be a narrow
+    projection of the same rows so that counting reads one column only.
+    """
+    source = counts_from if counts_from is not None else df
+    frequent = (value_counts(source, column, "_kf_n")
+                .where(F.col("_kf_n") >= min_count)
+                .select(F.col(column).alias("_kf_value"), F.lit(True).alias(flag)))
+    joined = df.join(checked_broadcast(frequent), F.col(column) == F.col("_kf_value"), "left")
+    return joined.drop("_kf_value").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -23,14 +23,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def lookup(df: DataFrame, dim: DataFrame, label: str | Column, dim_label: str,
-           dim_key: str, key_as: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           dim_key: str, key_as: str, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Left join ``df`` to ``dim`` on ``label == dim_label`` and add ``dim_key`` as ``key_as``.
 
     A NULL label, or one the dimension lacks, gives a NULL key. A label the
-    dimension holds under several keys repeats the row once per key.
+    dimension holds under several keys repeats the row once per key. The dimension
+    is broadcast when it has at most ``max_rows`` rows; pass ``max_rows=None`` when
+    the caller has already applied ``checked_broadcast`` to ``dim``.
     """
     label_col = F.col(label) if isinstance(label, str) else label
     side = dim.select(F.col(dim_label).alias("_lk_label"), F.col(dim_key).alias(key_as))
-    side = checked_broadcast(side, max_rows)
+    if max_rows is not None:
+        side = checked_broadcast(side, max_rows)
     return (df.join(side, label_col == side["_lk_label"], "left")
             .drop("_lk_label"))

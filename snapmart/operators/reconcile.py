@@ -24,7 +24,8 @@ def _stat(kind: str, c: str) -> str:
 
 
 def reconcile_to_newest(df: DataFrame, key: str, period: str, newest, columns: Sequence[str],
-                        same_as: Mapping[str, str] | None = None) -> DataFrame:
+                        same_as: Mapping[str, str] | None = None,
+                        among: Mapping[str, str] | None = None) -> DataFrame:
     """Overwrite conflicting older values with the newest snapshot's value.
 
     ``columns`` are reconciled independently. A conflict is more than one distinct
@@ -32,14 +33,18 @@ def reconcile_to_newest(df: DataFrame, key: str, period: str, newest, columns: S
     ``newest`` then take the greatest non-NULL value among the key's newest rows; a
     key without such a value is left alone. ``same_as`` maps a column to a guard
     column: that column is only overwritten on rows whose guard equals the greatest
-    non-NULL newest guard value (both non-NULL).
+    non-NULL newest guard value (both non-NULL). ``among`` maps a column to a boolean
+    column: only rows where it is true count for that column and are overwritten, so
+    several rules with different row sets share one aggregation and one join.
     """
     same_as = dict(same_as or {})
+    among = dict(among or {})
     is_newest = F.col(period) == F.lit(newest)
     aggs = []
     for c in columns:
-        aggs += [F.min(c).alias(_stat("min", c)), F.max(c).alias(_stat("max", c)),
-                 F.max(F.when(is_newest, F.col(c))).alias(_stat("new", c))]
+        value = F.when(F.col(among[c]), F.col(c)) if c in among else F.col(c)
+        aggs += [F.min(value).alias(_stat("min", c)), F.max(value).alias(_stat("max", c)),
+                 F.max(F.when(is_newest, value)).alias(_stat("new", c))]
     for g in sorted(set(same_as.values())):
         aggs.append(F.max(F.when(is_newest, F.col(g))).alias(_stat("new", g)))
     stats = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
@@ -51,6 +56,8 @@ def reconcile_to_newest(df: DataFrame, key: str, period: str, newest, columns: S
         if c in same_as:
             g = same_as[c]
             cond = cond & (F.col(g) == F.col(_stat("new", g)))
+        if c in among:
+            cond = cond & F.col(among[c])
         replaced[c] = F.when(cond, F.col(_stat("new", c))).otherwise(F.col(c))
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c)
                            for c in df.columns])

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from snapmart import functions as sf
 from snapmart.config import LOGO_URL_PREFIX, NA_TOKENS
 from snapmart.operators.cleaning import blank_to_null, trim_strings
-from snapmart.operators.filters import keep_frequent, value_counts
+from snapmart.operators.filters import flag_frequent, keep_frequent, value_counts
 from snapmart.operators.reconcile import find_conflicts, reconcile_to_newest
 from snapmart.schemas import (
     CLEAN_COLUMNS, CLEAN_REPORT_COLUMNS, RAW_REPORT_COLUMNS, RAW_TEXT_COLUMNS, SKILLS, names,
 )
-from snapmart.sources.snapshots import EDITIONS, scan_snapshots
+from snapmart.sources.snapshots import EDITIONS, scan_snapshots, spread
 
 KEY_COLUMNS = ["year", "id", "scraped_at"]
 
@@ -118,17 +118,22 @@ def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
 
 def clean_players(raw: DataFrame, newest: int = 2022,
                   logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
-    """The clean table (70 columns) plus ``scraped_at``, from stacked NA-nulled raw rows."""
-    p = parsed(raw, logo_prefix)
+    """The clean table (70 columns) plus ``scraped_at``, from stacked NA-nulled raw rows.
+
+    Body-type labels are counted straight from the scan (one column); the rows are
+    spread over all cores before the per-row parsing.
+    """
+    labels = raw.select(sf.body_label(sf.unicode_trim("body_type")).alias("_label"))
+    p = parsed(spread(raw), logo_prefix)
+    p = flag_frequent(p, "_label", "_kept", 2, counts_from=labels)
+    kept_only = {"height_cm": "_kept", "preferredfoot": "_kept", "bodytype": "_kept"}
     p = reconcile_to_newest(p, "playerid", "year", newest,
-                            ["nationality", "flag", "clublogo"],
-                            same_as={"clublogo": "clubname"})
+                            ["nationality", "flag", "clublogo", *kept_only],
+                            same_as={"clublogo": "clubname"}, among=kept_only)
+    p = p.where(F.col("_kept"))
     p = p.withColumn("clublogo", F.when(F.col("clubname") != "", F.col("clublogo"))
                      .when(F.col("clubname").isNull(), F.col("clublogo")))
     p = p.withColumn("clublogo", sf.repair_logo_url("clublogo", logo_prefix))
-    p = keep_frequent(p, "_label", 2)
-    p = reconcile_to_newest(p, "playerid", "year", newest,
-                            ["height_cm", "preferredfoot", "bodytype"])
     text = [n for n, t in CLEAN_COLUMNS if t == "string"]
     p = blank_to_null(trim_strings(p, text), text, NA_TOKENS)
     return p.select(*names(CLEAN_COLUMNS), "scraped_at")
@@ -138,13 +143,14 @@ def clean_players(raw: DataFrame, newest: int = 2022,
 # Jobs over the rating files
 # --------------------------------------------------------------------------------------
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_snapshots(spark, tables_dir, EDITIONS)
+def _raw(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+    return scan_snapshots(spark, tables_dir, EDITIONS, spread_rows)
 
 
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 70 clean columns plus ``scraped_at`` (used by the warehouse build)."""
-    return clean_players(_raw(spark, tables_dir), newest_edition(), LOGO_URL_PREFIX)
+    return clean_players(_raw(spark, tables_dir, spread_rows=False), newest_edition(),
+                         LOGO_URL_PREFIX)
 
 
 def clean_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,9 +297,11 @@ def reconciled_logos(spark, tables_dir):
 
 def reconciled_height_foot_body(spark, tables_dir):
     """Height, preferred foot and body type reconciled among rows kept by the rare-label drop."""
-    p = keep_frequent(parsed(_raw(spark, tables_dir)), "_label", 2)
-    r = reconcile_to_newest(p, "playerid", "year", newest_edition(),
-                            ["height_cm", "preferredfoot", "bodytype"])
+    p = parsed(_raw(spark, tables_dir))
+    p = flag_frequent(p, "_label", "_kept", 2, counts_from=p.select("_label"))
+    kept_only = {"height_cm": "_kept", "preferredfoot": "_kept", "bodytype": "_kept"}
+    r = reconcile_to_newest(p, "playerid", "year", newest_edition(), list(kept_only),
+                            among=kept_only).where(F.col("_kept"))
     return r.select(*KEY_COLUMNS, "height_cm", "preferredfoot", "bodytype")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.config import NA_TOKENS
+from snapmart.functions.text import null_if_token
 from snapmart.schemas import RAW_TEXT_COLUMNS, raw_columns, struct
 
 # Default editions of the rating files: table name -> (edition year, has defensive_awareness).
@@ -50,18 +51,33 @@ def null_na_tokens(df: DataFrame, columns=None, tokens=NA_TOKENS) -> DataFrame:
     """Turn stored values that are empty or exactly a missing-value token into NULL."""
     columns = set(columns or [f.name for f in df.schema.fields
                               if f.dataType.typeName() == "string"])
-    return df.select(*[
-        F.when(~F.col(c).isin("", *tokens), F.col(c)).alias(c) if c in columns else F.col(c)
-        for c in df.columns
-    ])
+    return df.select(*[null_if_token(c, tokens).alias(c) if c in columns else F.col(c)
+                       for c in df.columns])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A Parquet row group is the unit of a scan split, so a file written as one row
+    group is read by one task. Spreading such a scan lets the per-row parsing that
+    follows use every core; scans that are already wide are left alone.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def scan_snapshots(spark: SparkSession, tables_dir: str,
-                   editions: Mapping[str, tuple[int, bool]] = EDITIONS) -> DataFrame:
+                   editions: Mapping[str, tuple[int, bool]] = EDITIONS,
+                   spread_rows: bool = True) -> DataFrame:
     """Both raw files stacked with their edition year; NA tokens and empty text are NULL.
 
-    Every other value is kept exactly as stored (spaces, case, Unicode).
+    Every other value is kept exactly as stored (spaces, case, Unicode). With
+    ``spread_rows`` a narrow scan is spread over all cores (see ``spread``).
     """
     parts = [read_snapshot(spark, table_path(tables_dir, name), year, has_da)
              for name, (year, has_da) in editions.items()]
-    return null_na_tokens(stack_snapshots(parts), RAW_TEXT_COLUMNS)
+    stacked = stack_snapshots(parts)
+    return null_na_tokens(spread(stacked) if spread_rows else stacked, RAW_TEXT_COLUMNS)

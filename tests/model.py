@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -46,7 +47,7 @@ def clean_name(t):
     if t is None:
         return None
     m = re.search(r"\D+", t)
-    return m.group(0).strip(WS) if m else None
+    return (m.group(0).strip(WS) or None) if m else None
 
 
 def repair_logo(t):
@@ -101,8 +102,15 @@ def bounds(r):
 def position(t):
     if t is None:
         return None
-    m = re.search(r"<.*>(\w*)", t, re.S)
-    return m.group(1) if m else None
+    m = re.search(r"<.*>(.*)", t, re.S)
+    if not m:
+        return None
+    word = ""
+    for ch in m.group(1):
+        if not (ch.isalpha() or unicodedata.category(ch) == "Nd" or ch == "_"):
+            break
+        word += ch
+    return word
 
 
 def loaned_from(t):
