@@ -283,3 +283,47 @@ def clean(rows):
             if isinstance(v, str) and k not in ("id", "_label"):
                 r[k] = na(strip(v))
     return p
+
+
+def star(clean_rows):
+    """Dimensions and fact from clean rows (each a dict carrying ``scraped_at``)."""
+    years = sorted({r["year"] for r in clean_rows if r["year"] is not None})
+    positions = sorted({r["position"] for r in clean_rows if r["position"] is not None})
+    rates = sorted({v for r in clean_rows for v in (r["attackworkrate"], r["defenseworkrate"])
+                    if v is not None})
+    clubs = sorted({(r["clubname"], r["clublogo"]) for r in clean_rows
+                    if r["clubname"] is not None and r["clublogo"] is not None})
+    dimyear = [(i, y) for i, y in enumerate(years, 1)]
+    dimposition = [(i, p) for i, p in enumerate(positions, 1)]
+    dimworkrate = [(i, w) for i, w in enumerate(rates, 1)]
+    dimclub = [(i, n, logo) for i, (n, logo) in enumerate(clubs, 1)]
+    first = {}
+    for r in clean_rows:
+        if r["playerid"] is None:
+            continue
+        cur = first.get(r["playerid"])
+        if cur is None or (r["year"], r["scraped_at"]) < (cur["year"], cur["scraped_at"]):
+            first[r["playerid"]] = r
+    player_cols = ["playerid", "name", "photo", "nationality", "flag", "preferredfoot",
+                   "bodytype", "heightrange", "heightrangelowerbound", "heightrangeupperbound",
+                   "height_cm", "realface"]
+    dimplayer = [tuple(r[c] for c in player_cols) for r in first.values()]
+
+    def keys(table, value, label_index=1):
+        found = [row[0] for row in table if value is not None and row[label_index] == value]
+        return found or [None]
+
+    fact = []
+    for r in clean_rows:
+        for club in keys(dimclub, r["clubname"]):
+            for lender in keys(dimclub, r["loanedfrom"]):
+                fact.append({
+                    **r,
+                    "yearid": keys(dimyear, r["year"])[0], "clubid": club, "loanedfromid": lender,
+                    "positionid": keys(dimposition, r["position"])[0],
+                    "bestpositionid": keys(dimposition, r["bestposition"])[0],
+                    "attackworkrateid": keys(dimworkrate, r["attackworkrate"])[0],
+                    "defenseworkrateid": keys(dimworkrate, r["defenseworkrate"])[0],
+                })
+    return {"dimyear": dimyear, "dimposition": dimposition, "dimworkrate": dimworkrate,
+            "dimclub": dimclub, "dimplayer": dimplayer, "factplayerstats": fact}
