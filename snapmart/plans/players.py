@@ -117,13 +117,16 @@ def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
 
 
 def clean_players(raw: DataFrame, newest: int = 2022,
-                  logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
+                  logo_prefix: str = LOGO_URL_PREFIX,
+                  labels_from: DataFrame | None = None) -> DataFrame:
     """The clean table (70 columns) plus ``scraped_at``, from stacked NA-nulled raw rows.
 
-    Body-type labels are counted straight from the scan (one column); the rows are
-    spread over all cores before the per-row parsing.
+    Body-type labels are counted straight from the scan (one column) of ``raw``, or of
+    ``labels_from`` when the rows to clean are a part of a larger set (all rows of
+    some players); the rows are spread over all cores before the per-row parsing.
     """
-    labels = raw.select(sf.body_label(sf.unicode_trim("body_type")).alias("_label"))
+    source = labels_from if labels_from is not None else raw
+    labels = source.select(sf.body_label(sf.unicode_trim("body_type")).alias("_label"))
     p = parsed(spread(raw), logo_prefix)
     p = flag_frequent(p, "_label", "_kept", 2, counts_from=labels)
     kept_only = {"height_cm": "_kept", "preferredfoot": "_kept", "bodytype": "_kept"}

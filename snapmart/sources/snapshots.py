@@ -81,3 +81,28 @@ def scan_snapshots(spark: SparkSession, tables_dir: str,
              for name, (year, has_da) in editions.items()]
     stacked = stack_snapshots(parts)
     return null_na_tokens(spread(stacked) if spread_rows else stacked, RAW_TEXT_COLUMNS)
+
+
+def read_snapshot_stream(spark: SparkSession, folder: str, file_glob: str, year: int,
+                         has_defensive_awareness: bool = True,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw rows from the files of ``folder`` matching ``file_glob``, tagged with ``year``."""
+    reader = (spark.readStream.schema(struct(raw_columns(has_defensive_awareness)))
+              .option("pathGlobFilter", file_glob))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder).withColumn("year", F.lit(year).cast("int"))
+
+
+def snapshot_streams(spark: SparkSession, sources: Mapping[int, tuple[str, str, bool]],
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows of every edition as one stream; ``sources`` maps a year to (folder, glob, has DA)."""
+    streams = [read_snapshot_stream(spark, folder, glob, year, has_da, max_files_per_trigger)
+               for year, (folder, glob, has_da) in sources.items()]
+    return stack_snapshots(streams)
+
+
+def table_sources(tables_dir: str, editions: Mapping[str, tuple[int, bool]] = EDITIONS):
+    """Stream sources reading the edition tables of a folder of tables."""
+    return {year: (tables_dir, f"{name}.parquet", has_da)
+            for name, (year, has_da) in editions.items()}
