@@ -79,7 +79,11 @@ def shared_labels(df: DataFrame, label: str, key: str, other: str) -> DataFrame:
 
 
 def assert_empty(report: DataFrame, what: str) -> None:
-    """Raise if a violation report holds any row (reads at most a few rows)."""
-    sample = report.limit(5).collect()
-    if sample:
+    """Raise if a violation report holds any row.
+
+    Reports are aggregates, so one ``count`` job evaluates every branch at once;
+    a few violations are fetched only when there are some.
+    """
+    if report.count():
+        sample = report.limit(5).collect()
         raise ValueError(f"{what} failed; first violations: {[r.asDict() for r in sample]}")
