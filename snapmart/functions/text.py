@@ -23,10 +23,46 @@ def unicode_trim(c) -> Column:
     return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
+_LITERALS: dict = {}
+
+
+def literals(values) -> list[Column]:
+    """Literal columns for ``values``, built once per Spark context and reused.
+
+    Wide cleaning passes test every column against the same tokens; reusing the
+    literal expressions keeps plan construction cheap.
+    """
+    from pyspark import SparkContext
+    key = (id(SparkContext._active_spark_context), tuple(values))
+    if key not in _LITERALS:
+        _LITERALS[key] = [F.lit(v) for v in values]
+    return _LITERALS[key]
+
+
+def _token_array(values) -> Column:
+    from pyspark import SparkContext
+    key = ("array", id(SparkContext._active_spark_context), tuple(values))
+    if key not in _LITERALS:
+        _LITERALS[key] = F.array(*literals(values))
+    return _LITERALS[key]
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_token(c, tokens=NA_TOKENS) -> Column:
-    """NULL where the value is ``''`` or exactly one of the missing-value tokens."""
-    c = _col(c)
-    return F.when(~c.isin("", *tokens), c)
+    """NULL where the value is ``''`` or exactly one of the missing-value tokens.
+
+    For a column given by name the test is sent as one SQL expression, which keeps
+    plan construction of wide tables cheap; Spark plans it as a hash-set lookup.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(_sql_string(t) for t in ("", *tokens))
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    listed = _token_array(("", *tokens))
+    return F.when(~F.array_contains(listed, c), c)
 
 
 def null_if_blank(c) -> Column:

@@ -83,10 +83,10 @@ def merge_export_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFra
     fact table read back.
     """
     tables = {name: read_table(spark, tables_dir, name) for name in STAR_TABLES}
-    export = _work_table(spark, tables_dir)
-    parts = merge_export(export, tables)
     store = warehouse_store(spark)
     run = store.begin()
+    export = _work_table(spark, tables_dir, run)
+    parts = merge_export(export, tables)
     written = {name: run.write(name, df, STAR_TABLES[name],
                                partition_by=["yearid"] if name == "factplayerstats" else ())
                for name, df in parts["merged"].items()}

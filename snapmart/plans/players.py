@@ -53,11 +53,11 @@ def trimmed(raw: DataFrame) -> DataFrame:
 
 
 def _as_int(c: str):
-    return F.col(c).try_cast("int")
+    return F.expr(f"try_cast(`{c}` AS INT)")
 
 
 def _as_double(c: str):
-    return F.col(c).try_cast("double")
+    return F.expr(f"try_cast(`{c}` AS DOUBLE)")
 
 
 def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
@@ -134,12 +134,11 @@ def clean_players(raw: DataFrame, newest: int = 2022,
                             ["nationality", "flag", "clublogo", *kept_only],
                             same_as={"clublogo": "clubname"}, among=kept_only)
     p = p.where(F.col("_kept"))
-    p = p.withColumn("clublogo", F.when(F.col("clubname") != "", F.col("clublogo"))
-                     .when(F.col("clubname").isNull(), F.col("clublogo")))
-    p = p.withColumn("clublogo", sf.repair_logo_url("clublogo", logo_prefix))
-    text = [n for n, t in CLEAN_COLUMNS if t == "string"]
-    p = blank_to_null(trim_strings(p, text), text, NA_TOKENS)
-    return p.select(*names(CLEAN_COLUMNS), "scraped_at")
+    club = F.col("clubname")
+    logo = sf.repair_logo_url(F.when((club != "") | club.isNull(), F.col("clublogo")), logo_prefix)
+    final = {n: (sf.null_if_token(sf.unicode_trim(logo if n == "clublogo" else F.col(n)))
+                 if t == "string" else F.col(n)) for n, t in CLEAN_COLUMNS}
+    return p.select(*[c.alias(n) for n, c in final.items()], "scraped_at")
 
 
 # --------------------------------------------------------------------------------------
