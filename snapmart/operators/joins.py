@@ -23,17 +23,25 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def lookup(df: DataFrame, dim: DataFrame, label: str | Column, dim_label: str,
-           dim_key: str, key_as: str, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+           dim_key: str, key_as: str, max_rows: int = BROADCAST_MAX_ROWS,
+           broadcast: bool | None = None) -> DataFrame:
     """Left join ``df`` to ``dim`` on ``label == dim_label`` and add ``dim_key`` as ``key_as``.
 
     A NULL label, or one the dimension lacks, gives a NULL key. A label the
     dimension holds under several keys repeats the row once per key. The dimension
-    is broadcast when it has at most ``max_rows`` rows; pass ``max_rows=None`` when
-    the caller has already applied ``checked_broadcast`` to ``dim``.
+    is broadcast when it has at most ``max_rows`` rows, or as ``broadcast`` says when
+    the caller has already checked. In a shuffle join, rows with a NULL label (which
+    never match) get distinct non-matching keys, so a large NULL group is spread
+    over the partitions instead of landing in one.
     """
     label_col = F.col(label) if isinstance(label, str) else label
     side = dim.select(F.col(dim_label).alias("_lk_label"), F.col(dim_key).alias(key_as))
-    if max_rows is not None:
-        side = checked_broadcast(side, max_rows)
-    return (df.join(side, label_col == side["_lk_label"], "left")
-            .drop("_lk_label"))
+    small = fits_broadcast(side, max_rows) if broadcast is None else broadcast
+    if small:
+        side = F.broadcast(side)
+        return df.join(side, label_col == side["_lk_label"], "left").drop("_lk_label")
+    spread_key = F.when(label_col.isNull(),
+                        F.concat(F.lit("\u0000null:"), F.spark_partition_id().cast("string")))
+    keyed = df.withColumn("_lk_key", F.coalesce(label_col.cast("string"), spread_key))
+    return (keyed.join(side, keyed["_lk_key"] == side["_lk_label"], "left")
+            .drop("_lk_key", "_lk_label"))

@@ -38,6 +38,28 @@ def read_snapshot(spark: SparkSession, path: str, year: int,
     return df.withColumn("year", F.lit(year).cast("int"))
 
 
+def header_name(header: str) -> str:
+    """Column name of a raw file header: stripped, lower-cased, spaces as underscores."""
+    return header.strip().lower().replace(" ", "_")
+
+
+def read_snapshot_csv(spark: SparkSession, path: str, year: int,
+                      has_defensive_awareness: bool = True) -> DataFrame:
+    """One raw yearly CSV file (headed, doubled quotes) read as text, tagged with ``year``.
+
+    Headers are normalised with ``header_name`` and the declared columns selected in
+    order; a declared column the file lacks (such as the scrape time) is NULL.
+    """
+    from snapmart.sources.csv import CSV_OPTIONS
+    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    named = df.toDF(*[header_name(c) for c in df.columns])
+    cols = []
+    for name, type_name in raw_columns(has_defensive_awareness):
+        source = F.col(name) if name in named.columns else F.lit(None)
+        cols.append(source.cast(type_name).alias(name))
+    return named.select(*cols).withColumn("year", F.lit(year).cast("int"))
+
+
 def stack_snapshots(snapshots: list[DataFrame]) -> DataFrame:
     """UNION ALL by column name; a column missing from one snapshot is NULL there."""
     out = snapshots[0]

@@ -55,3 +55,15 @@ def test_large_dimension_numbering_matches_single_task(spark):
     distributed = rows_of(dense_keys(df.repartition(7), ["label"], "k", single_task_rows=10))
     assert small == distributed
     assert [r[0] for r in sorted(small)] == list(range(1, 5001))
+
+
+def test_shuffle_lookup_equals_broadcast_lookup(spark):
+    from snapmart.operators.joins import lookup
+    rows = spark.createDataFrame([(i, ["North", "South", None, "East"][i % 4]) for i in range(200)],
+                                 "id int, club string").repartition(5)
+    # Made-up clubs; 'North' is held under two keys on purpose.
+    dim = spark.createDataFrame([(1, "North"), (2, "North"), (3, "South")], "clubid bigint, clubname string")
+    small = rows_of(lookup(rows, dim, "club", "clubname", "clubid", "clubid", broadcast=True))
+    big = rows_of(lookup(rows, dim, "club", "clubname", "clubid", "clubid", broadcast=False))
+    assert small == big
+    assert len(small) == 250
