@@ -236,6 +236,25 @@ def loans(fact: DataFrame, dimclub: DataFrame, dimyear: DataFrame) -> DataFrame:
             .select("year", "playerid", "clubname", "lendername"))
 
 
+def club_moves_from(fact: DataFrame, dimclub: DataFrame, dimyear: DataFrame) -> DataFrame:
+    """Players whose club name changed between consecutive editions.
+
+    Each player's rows are first reduced to distinct (player, year, club name), so
+    repeated rows and club names held under two keys do not multiply pairs. One row per
+    player, year and (from, to) pair of different names: ``playerid, year_from,
+    club_from, club_to``.
+    """
+    clubs = checked_broadcast(dimclub.select("clubid", "clubname"))
+    seasons = (_fact_years(fact, dimyear).join(clubs, "clubid")
+               .select("playerid", "year", "clubname").distinct())
+    a, b = seasons.alias("a"), seasons.alias("b")
+    moves = a.join(b, (F.col("a.playerid") == F.col("b.playerid"))
+                   & (F.col("b.year") == F.col("a.year") + 1)
+                   & (F.col("a.clubname") != F.col("b.clubname")))
+    return moves.select(F.col("a.playerid").alias("playerid"), F.col("a.year").alias("year_from"),
+                        F.col("a.clubname").alias("club_from"), F.col("b.clubname").alias("club_to"))
+
+
 # Jobs over a folder of warehouse tables -------------------------------------------------------
 
 def top_value_increase(spark, tables_dir):
@@ -311,3 +330,8 @@ def next_period_pairs(spark, tables_dir):
 def loan_pairs(spark, tables_dir):
     """Loaned players with club and lending club names."""
     return loans(*_tables(spark, tables_dir, "factplayerstats", "dimclub", "dimyear"))
+
+
+def club_moves(spark, tables_dir):
+    """Players whose club changed between consecutive editions."""
+    return club_moves_from(*_tables(spark, tables_dir, "factplayerstats", "dimclub", "dimyear"))

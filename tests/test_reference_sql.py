@@ -23,6 +23,7 @@ JOBS = {
     "player_season_view": analytics.player_season_view,
     "next_period_pairs": analytics.next_period_pairs,
     "loan_pairs": analytics.loan_pairs,
+    "club_moves": analytics.club_moves,
     "check_primary_key": checks.check_primary_key,
     "check_foreign_keys": checks.check_foreign_keys,
     "check_column_lengths": checks.check_column_lengths,
