@@ -77,16 +77,23 @@ def null_na_tokens(df: DataFrame, columns=None, tokens=NA_TOKENS) -> DataFrame:
                        for c in df.columns])
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+# A scan with at most this many partitions counts as narrow and may be spread.
+NARROW_SCAN_PARTITIONS = 64
+
+
+def spread(df: DataFrame, min_partitions: int | None = None,
+           narrow: int = NARROW_SCAN_PARTITIONS) -> DataFrame:
+    """Round-robin a narrow scan over the cluster when it has fewer partitions than cores.
 
     A Parquet row group is the unit of a scan split, so a file written as one row
     group is read by one task. Spreading such a scan lets the per-row parsing that
-    follows use every core; scans that are already wide are left alone.
+    follows use every core. Only scans of at most ``narrow`` partitions are spread, so
+    the extra shuffle is bounded; wide scans already use the cluster and are left alone.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    partitions = df.rdd.getNumPartitions()
+    if partitions >= target or partitions > narrow:
         return df
     return df.repartition(target)
 

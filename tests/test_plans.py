@@ -57,3 +57,11 @@ def test_latest_row_reduction_is_one_aggregate(spark, data_root):
     raw = read_snapshot(spark, f"{data_root}/sf0.01/ratings_2022.parquet", 2022)
     plan = _plan(newest_per_key(raw))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_narrow_scans_are_spread(spark):
+    from snapmart.sources.snapshots import spread
+    narrow = spark.range(0, 100, numPartitions=2)
+    wide = spark.range(0, 1000, numPartitions=100)
+    assert spread(narrow, min_partitions=8).rdd.getNumPartitions() == 8
+    assert spread(wide, min_partitions=400).rdd.getNumPartitions() == 100
