@@ -65,3 +65,9 @@ def test_only_narrow_scans_are_spread(spark):
     wide = spark.range(0, 1000, numPartitions=100)
     assert spread(narrow, min_partitions=8).rdd.getNumPartitions() == 8
     assert spread(wide, min_partitions=400).rdd.getNumPartitions() == 100
+
+
+def test_player_dimension_limits_rows_before_the_shuffle(spark, data_root):
+    from snapmart.plans.star import build_dim_player
+    plan = _plan(build_dim_player(players.clean_table(spark, f"{data_root}/sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
