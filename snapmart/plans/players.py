@@ -27,6 +27,7 @@ from snapmart import functions as sf
 from snapmart.config import LOGO_URL_PREFIX, NA_TOKENS
 from snapmart.operators.cleaning import blank_to_null, trim_strings
 from snapmart.operators.filters import flag_frequent, keep_frequent, value_counts
+from snapmart.operators.joins import checked_broadcast
 from snapmart.operators.reconcile import find_conflicts, reconcile_to_newest
 from snapmart.schemas import (
     CLEAN_COLUMNS, CLEAN_REPORT_COLUMNS, RAW_REPORT_COLUMNS, RAW_TEXT_COLUMNS, SKILLS, names,
@@ -118,17 +119,26 @@ def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
 
 def clean_players(raw: DataFrame, newest: int = 2022,
                   logo_prefix: str = LOGO_URL_PREFIX,
-                  labels_from: DataFrame | None = None) -> DataFrame:
+                  labels_from: DataFrame | None = None,
+                  frequent_labels: DataFrame | None = None) -> DataFrame:
     """The clean table (70 columns) plus ``scraped_at``, from stacked NA-nulled raw rows.
 
     Body-type labels are counted straight from the scan (one column) of ``raw``, or of
     ``labels_from`` when the rows to clean are a part of a larger set (all rows of
-    some players); the rows are spread over all cores before the per-row parsing.
+    some players), or taken as given from ``frequent_labels`` (a ``label`` column of
+    the labels held by at least two rows); the rows are spread over all cores before
+    the per-row parsing.
     """
-    source = labels_from if labels_from is not None else raw
-    labels = source.select(sf.body_label(sf.unicode_trim("body_type")).alias("_label"))
     p = parsed(spread(raw), logo_prefix)
-    p = flag_frequent(p, "_label", "_kept", 2, counts_from=labels)
+    if frequent_labels is not None:
+        kept = checked_broadcast(frequent_labels.select(F.col("label").alias("_kf_value"),
+                                                        F.lit(True).alias("_kept")))
+        p = (p.join(kept, F.col("_label") == F.col("_kf_value"), "left").drop("_kf_value")
+             .withColumn("_kept", F.coalesce(F.col("_kept"), F.lit(False))))
+    else:
+        source = labels_from if labels_from is not None else raw
+        labels = source.select(sf.body_label(sf.unicode_trim("body_type")).alias("_label"))
+        p = flag_frequent(p, "_label", "_kept", 2, counts_from=labels)
     kept_only = {"height_cm": "_kept", "preferredfoot": "_kept", "bodytype": "_kept"}
     p = reconcile_to_newest(p, "playerid", "year", newest,
                             ["nationality", "flag", "clublogo", *kept_only],
