@@ -43,5 +43,6 @@ def lookup(df: DataFrame, dim: DataFrame, label: str | Column, dim_label: str,
     spread_key = F.when(label_col.isNull(),
                         F.concat(F.lit("\u0000null:"), F.spark_partition_id().cast("string")))
     keyed = df.withColumn("_lk_key", F.coalesce(label_col.cast("string"), spread_key))
+    side = side.withColumn("_lk_label", F.col("_lk_label").cast("string"))
     return (keyed.join(side, keyed["_lk_key"] == side["_lk_label"], "left")
             .drop("_lk_key", "_lk_label"))

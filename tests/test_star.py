@@ -67,3 +67,12 @@ def test_shuffle_lookup_equals_broadcast_lookup(spark):
     big = rows_of(lookup(rows, dim, "club", "clubname", "clubid", "clubid", broadcast=False))
     assert small == big
     assert len(small) == 250
+
+
+def test_shuffle_lookup_on_integer_labels(spark):
+    from snapmart.operators.joins import lookup
+    rows = spark.createDataFrame([(i, [2021, 2022, None][i % 3]) for i in range(30)], "id int, year int")
+    dim = spark.createDataFrame([(1, 2021), (2, 2022)], "yearid bigint, year int")
+    small = rows_of(lookup(rows, dim, "year", "year", "yearid", "yearid", broadcast=True))
+    big = rows_of(lookup(rows, dim, "year", "year", "yearid", "yearid", broadcast=False))
+    assert small == big and len(big) == 30
