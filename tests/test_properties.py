@@ -96,3 +96,23 @@ def test_clean_and_star_match_model(spark, files):
 
 def test_skill_columns_are_all_doubles():
     assert all(dict(CLEAN_COLUMNS)[s] == "double" for s in SKILLS)
+
+
+def test_hot_player_holding_a_third_of_rows(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("ratings_2021", "ratings_2022"):
+        table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet")
+        rows = table.to_pylist()
+        for i, row in enumerate(rows):
+            if i % 3 == 0:
+                # Made-up skew: every third row is re-labelled as one player.
+                row["id"] = " 999 " if i % 2 else "999"
+                row["scraped_at"] = row["scraped_at"].replace(microsecond=i)
+        pq.write_table(pa.Table.from_pylist(rows, schema=table.schema), f"{folder}/{name}.parquet")
+    clean_rows = model.clean(model.read_raw(folder))
+    clean = players.clean_table(spark, folder)
+    cols = names(CLEAN_COLUMNS)
+    assert rows_of(clean, cols) == dict_rows(clean_rows, cols)
+    built = star_from_clean(clean.checkpoint(eager=True))
+    expected = model.star(clean_rows)
+    assert rows_of(built["dimplayer"]) == sorted(expected["dimplayer"], key=repr)
