@@ -126,9 +126,15 @@ def weight_to_kg(c) -> Column:
             .when(c.contains("lbs"), (pounds * F.lit(KG_PER_POUND)).cast("int")))
 
 
-def yes_no_to_bool(c) -> Column:
-    """False for exactly ``'No'`` or ``''``; true for anything else, NULL included."""
-    return F.coalesce(~_col(c).isin("No", ""), F.lit(True))
+def yes_no_to_bool(c, strict: bool = False) -> Column:
+    """False for exactly ``'No'`` or ``''``; true for anything else, NULL included.
+
+    With ``strict`` only ``'Yes'`` and ``'No'`` are read, and anything else is NULL.
+    """
+    c = _col(c)
+    if strict:
+        return F.when(c == "Yes", F.lit(True)).when(c == "No", F.lit(False))
+    return F.coalesce(~c.isin("No", ""), F.lit(True))
 
 
 def jersey_to_int(c) -> Column:

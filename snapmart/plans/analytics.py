@@ -152,11 +152,19 @@ def heaviest_nation_from(fact, dimplayer, dimyear, year: int = 2022, k: int = 1)
 
 # Club rating ---------------------------------------------------------------------------------
 
-def club_ratings(fact: DataFrame, dimclub: DataFrame, min_rows: int = 11) -> DataFrame:
+def club_ratings(fact: DataFrame, dimclub: DataFrame, min_rows: int = 11,
+                 distinct_players: bool = False) -> DataFrame:
     """Mean ``overall`` per club name over clubs with at least ``min_rows`` player rows.
 
-    Keys that share a name pool together; rows are counted, not distinct players.
+    Keys that share a name pool together; rows are counted, not distinct players,
+    unless ``distinct_players`` asks for the threshold on distinct player ids.
     """
+    if distinct_players:
+        joined = fact.join(dimclub.select("clubid", "clubname"), "clubid")
+        grouped = joined.groupBy("clubname").agg(
+            F.count_distinct("playerid").alias("n_rows"), F.avg("overall").alias("average_overall"))
+        return grouped.where(F.col("n_rows") >= min_rows).select(
+            "clubname", "average_overall", F.col("n_rows").cast("bigint").alias("n_rows"))
     per_club = fact.groupBy("clubid").agg(
         F.count("playerid").alias("n"), F.sum("overall").alias("o_sum"),
         F.count("overall").alias("o_n"))
@@ -170,9 +178,10 @@ def club_ratings(fact: DataFrame, dimclub: DataFrame, min_rows: int = 11) -> Dat
         F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
-def best_rated_club_from(fact, dimclub, min_rows: int = 11, k: int = 1) -> DataFrame:
+def best_rated_club_from(fact, dimclub, min_rows: int = 11, k: int = 1,
+                         distinct_players: bool = False) -> DataFrame:
     order = [F.desc_nulls_first("average_overall"), F.asc_nulls_first("clubname")]
-    return top_k(club_ratings(fact, dimclub, min_rows), order, k).select(
+    return top_k(club_ratings(fact, dimclub, min_rows, distinct_players), order, k).select(
         "clubname", "average_overall")
 
 

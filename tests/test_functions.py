@@ -82,3 +82,8 @@ def test_flags_and_jersey(spark):
 @pytest.mark.parametrize("token", ["N/A", "n/a", "NA", "<NA>", "#N/A", "NULL", "null", "NaN", "nan", "None", ""])
 def test_missing_tokens(spark, token):
     assert run(spark, sf.null_if_token, [token, "Null", " NA"]) == [None, "Null", " NA"]
+
+
+def test_strict_yes_no(spark):
+    assert run(spark, lambda c: sf.yes_no_to_bool(c, strict=True), ["Yes", "No", "", "maybe", None]) == \
+        [True, False, None, None, None]
