@@ -1,7 +1,6 @@
 """Warehouse jobs against their DuckDB reference SQL, on every table folder."""
 
 import math
-import os
 
 import duckdb
 import pytest
