@@ -53,11 +53,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_blocks(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, most: int = 1 << 17) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The rows of a string column in runs of about ``most`` bytes, NULL read as empty.
 
     Yields the first row's number, the bytes, and the offsets of the rows in them. A
-    longer text makes a run of its own, so memory follows the longest text.
+    longer text makes a run of its own, so memory follows the longest text. Short runs stay
+    in the processor's cache.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

@@ -27,6 +27,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+MARK = "~"
 # Pieces of one length are numbered in so many groups, by hash.
 NUMBERING_GROUPS = 256
 
@@ -47,18 +48,30 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.mark, = self._ids(MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, text: str) -> bytes:
         """The text's ids, each as four little-endian bytes."""
         if _NEEDS_WHOLE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._ids(text).tobytes()
         words = text.split()
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        # One call tokenises all new words, with a mark after each that no word of the call holds.
+        marked = [word for word in new if MARK in word]
+        plain = [word for word in new if MARK not in word]
+        ids = self._ids("".join(f"{word} {MARK} " for word in plain))
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(plain, np.flatnonzero(ids == self.mark).tolist(), strict=True):
+            self.known[word] = raw[4 * start:4 * end]
+            start = end + 1
+        for word in marked:
+            self.known[word] = self._ids(word).tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import BYTE_VALUES, mixed, read_table, span_hashes, text_blocks
+from snapmart.llm.common import BYTE_VALUES, mixed, read_table, span_hashes, stored, text_blocks
 
 LENGTH = 200
 ANCHOR_BYTES = 24
@@ -41,7 +41,8 @@ def repeats_within(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np
     again = ordered[1:][ordered[1:] == ordered[:-1]]
     repeated, first = np.zeros(len(own), bool), np.zeros(len(own), bool)
     if len(again):
-        repeated = np.isin(own, np.unique(again))
+        again = np.unique(again)
+        repeated = again[np.minimum(np.searchsorted(again, own), len(again) - 1)] == own
         at = np.flatnonzero(repeated)
         first[at[np.unique(own[at], return_index=True)[1]]] = True
     return repeated, first
@@ -138,7 +139,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[first + rows])],
                                                  ["key", "owner"])
 
-    found = texts.select("row", "text").mapInArrow(anchors, "key long, owner long")
+    found = stored(texts.select("row", "text").mapInArrow(anchors, "key long, owner long"))
     shared = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     by_text = found.join(shared, "key", "left_semi").groupBy("owner").agg(F.collect_set("key").alias("keys"))
     placed = texts.repartition(parts, "row")
