@@ -113,7 +113,7 @@ def height_to_cm(c) -> Column:
     feet = parse_integer(piece(c, "'", 0, 2))
     inch_text = F.regexp_replace(piece(c, "'", 1, 2), '"$', "")
     inches = F.when(inch_text == "", F.lit(0)).otherwise(parse_integer(inch_text))
-    imperial = (feet * F.lit(CM_PER_FOOT) + inches * F.lit(CM_PER_INCH)).cast("int")
+    imperial = (feet * F.lit(CM_PER_FOOT) + inches * F.lit(CM_PER_INCH)).try_cast("int")
     return F.when(c.contains("cm"), cm).when(c.contains("'"), imperial)
 
 
@@ -123,7 +123,7 @@ def weight_to_kg(c) -> Column:
     kg = parse_integer(F.replace(c, F.lit("kg"), F.lit("")))
     pounds = parse_integer(F.replace(c, F.lit("lbs"), F.lit("")))
     return (F.when(c.contains("kg"), kg)
-            .when(c.contains("lbs"), (pounds * F.lit(KG_PER_POUND)).cast("int")))
+            .when(c.contains("lbs"), (pounds * F.lit(KG_PER_POUND)).try_cast("int")))
 
 
 def yes_no_to_bool(c, strict: bool = False) -> Column:

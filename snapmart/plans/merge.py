@@ -99,4 +99,4 @@ def merge_export_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFra
     orphans = foreign_key_report({**written, "factplayerstats": appended["factplayerstats"]})
     assert_empty(orphans, "foreign key check of appended facts")
     run.commit()
-    return store.read("factplayerstats", FACT_COLUMNS)
+    return run.read("factplayerstats", FACT_COLUMNS)

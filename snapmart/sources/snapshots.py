@@ -132,6 +132,6 @@ def snapshot_streams(spark: SparkSession, sources: Mapping[int, tuple[str, str,
 
 
 def table_sources(tables_dir: str, editions: Mapping[str, tuple[int, bool]] = EDITIONS):
-    """Stream sources reading the edition tables of a folder of tables."""
-    return {year: (tables_dir, f"{name}.parquet", has_da)
+    """Stream sources reading the edition tables of a folder of tables, each one file or a folder of part files."""
+    return {year: (table_path(tables_dir, name), "*", has_da)
             for name, (year, has_da) in editions.items()}

@@ -7,6 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
+os.environ["PYTHONPATH"] = os.pathsep.join([sys.path[1], os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
@@ -36,14 +37,3 @@ def spark(scratch):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
-
-
-def rows_of(df, columns=None):
-    """Rows of a Spark DataFrame as a sorted list of tuples (for multiset comparison)."""
-    columns = columns or df.columns
-    return sorted((tuple(r[c] for c in columns) for r in df.select(*columns).collect()),
-                  key=repr)
-
-
-def dict_rows(dicts, columns):
-    return sorted((tuple(d[c] for c in columns) for d in dicts), key=repr)

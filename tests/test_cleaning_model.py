@@ -4,7 +4,7 @@ holds NULLs, repeated rows and repeated keys."""
 import pytest
 
 import model
-from conftest import dict_rows, rows_of
+from helpers import dict_rows, rows_of
 from snapmart.plans import players
 from snapmart.schemas import CLEAN_COLUMNS, names
 

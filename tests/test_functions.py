@@ -87,3 +87,9 @@ def test_missing_tokens(spark, token):
 def test_strict_yes_no(spark):
     assert run(spark, lambda c: sf.yes_no_to_bool(c, strict=True), ["Yes", "No", "", "maybe", None]) == \
         [True, False, None, None, None]
+
+
+def test_measures_too_large_for_an_int_are_null(spark):
+    from snapmart import functions as sf
+    row = spark.createDataFrame([("99999999'1", "999999999999lbs")], "h string, w string")
+    assert tuple(row.select(sf.height_to_cm("h"), sf.weight_to_kg("w")).first()) == (None, None)

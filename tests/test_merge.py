@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from snapmart.plans import players
 from snapmart.plans.merge import merge_export
 from snapmart.schemas import STAR_TABLES

@@ -2,7 +2,7 @@
 
 import datetime
 
-from conftest import rows_of
+from helpers import rows_of
 from snapmart.plans.analytics import best_rated_club_from, club_ratings
 from snapmart.plans.star import build_dim_club, build_dim_position
 

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import model
-from conftest import dict_rows, rows_of
+from helpers import dict_rows, rows_of
 from snapmart.plans import players
 from snapmart.plans.star import star_from_clean
 from snapmart.schemas import CLEAN_COLUMNS, FACT_COLUMNS, RAW_TEXT_COLUMNS, SKILLS, names

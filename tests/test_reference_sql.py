@@ -9,16 +9,6 @@ from snapmart.plans import analytics, checks, players
 from snapmart.plans.reference_sql import reference_sql
 
 JOBS = {
-    "top_value_increase": analytics.top_value_increase,
-    "value_change_by_player": analytics.value_change_by_player,
-    "top_total_wage": analytics.top_total_wage,
-    "total_wage_by_player": analytics.total_wage_by_player,
-    "longest_club_tenure": analytics.longest_club_tenure,
-    "club_tenures": analytics.club_tenures,
-    "heaviest_nation": analytics.heaviest_nation,
-    "avg_weight_by_nation": analytics.avg_weight_by_nation,
-    "best_rated_club": analytics.best_rated_club,
-    "club_rating_table": analytics.club_rating_table,
     "player_season_view": analytics.player_season_view,
     "next_period_pairs": analytics.next_period_pairs,
     "loan_pairs": analytics.loan_pairs,

@@ -3,7 +3,7 @@
 import pytest
 
 import model
-from conftest import dict_rows, rows_of
+from helpers import dict_rows, rows_of
 from snapmart.plans import players
 from snapmart.plans.checks import foreign_key_report, primary_key_report
 from snapmart.plans.star import star_from_clean
@@ -48,13 +48,11 @@ def test_built_star_passes_key_checks(built):
     assert foreign_key_report(built).count() == 0
 
 
-def test_large_dimension_numbering_matches_single_task(spark):
+def test_numbering_is_dense_over_many_partitions(spark):
     from snapmart.operators.keys import dense_keys
     df = spark.range(0, 5000).selectExpr("cast(id * 7919 % 5000 as string) as label").distinct()
-    small = rows_of(dense_keys(df, ["label"], "k"))
-    distributed = rows_of(dense_keys(df.repartition(7), ["label"], "k", single_task_rows=10))
-    assert small == distributed
-    assert [r[0] for r in sorted(small)] == list(range(1, 5001))
+    numbered = dict(rows_of(dense_keys(df.repartition(7), ["label"], "k")))
+    assert numbered == dict(enumerate(sorted(str(i) for i in range(5000)), 1))
 
 
 def test_shuffle_lookup_equals_broadcast_lookup(spark):
