@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.common import mixed, read_table, stored, text_blocks, word_hashes
@@ -106,13 +106,12 @@ def shared_grams(docs: DataFrame, sizes: DataFrame, words: int, percent: int) ->
 
     A set with fewer such n-grams than a link needs has none. ``own`` counts the others.
     """
-    parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    members = set_members(docs, words).repartition(int(parts), "gram")
-    known = (members.groupBy("gram").agg(F.count(F.lit(1)).alias("df"), F.min("set_id").alias("low"),
-                                         F.max("set_id").alias("high"))
-             .where("low != high").select("gram", "df"))
-    by_set = (members.join(known, "gram").groupBy("set_id")
-              .agg(F.array_sort(F.collect_set(F.struct("df", "gram"))).alias("ranked")))
+    # A window sends the n-grams over the network once; its groups spill to disk if they are large.
+    others = Window.partitionBy("gram")
+    shared = (set_members(docs, words)
+              .withColumns({"df": F.count(F.lit(1)).over(others), "low": F.min("set_id").over(others),
+                            "high": F.max("set_id").over(others)}).where("low != high"))
+    by_set = shared.groupBy("set_id").agg(F.array_sort(F.collect_set(F.struct("df", "gram"))).alias("ranked"))
     return (by_set.join(sizes, "set_id").where(F.size("ranked") * 100 >= F.col("n") * percent)
             .select("set_id", "n", (F.col("n") - F.size("ranked")).alias("own"), "ranked.gram",
                     F.aggregate("ranked", F.lit(0).cast("long"), lambda total, r: total + r["df"]).alias("reach")))
