@@ -132,6 +132,9 @@ def snapshot_streams(spark: SparkSession, sources: Mapping[int, tuple[str, str,
 
 
 def table_sources(tables_dir: str, editions: Mapping[str, tuple[int, bool]] = EDITIONS):
-    """Stream sources reading the edition tables of a folder of tables, each one file or a folder of part files."""
-    return {year: (table_path(tables_dir, name), "*", has_da)
+    """Stream sources reading the edition tables of a folder of tables, each one file or a folder of part files.
+
+    A stream takes a single file only from a path with a pattern, so the last letter is one.
+    """
+    return {year: (table_path(tables_dir, name)[:-1] + "[t]", "*", has_da)
             for name, (year, has_da) in editions.items()}
