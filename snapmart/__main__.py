@@ -11,13 +11,15 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from snapmart.plans import analytics, checks, loading, merge, players
+from snapmart.plans import analytics, checks, loading, market, merge, players
 from snapmart.session import OUTPUT_DIR_CONF
 from snapmart.sources.csv import write_csv
 from snapmart.streaming import clean_stream, latest_rows
 
 COMMANDS = {
     "clean_snapshots": players.clean_snapshots,
+    "clean_csv_files": loading.clean_csv_files,
+    "unreadable_values": players.unreadable_values,
     "find_conflicts": players.attribute_conflicts,
     "duplicate_snapshot_keys": players.duplicate_snapshot_keys,
     "body_type_counts": players.body_type_counts,
@@ -39,6 +41,10 @@ COMMANDS = {
     "club_rating_table": analytics.club_rating_table,
     "avg_weight_by_nation": analytics.avg_weight_by_nation,
     "club_moves": analytics.club_moves,
+    "nation_value_summary": market.nation_value_summary,
+    "club_squad_value": market.club_squad_value,
+    "rating_progression_by_age": market.rating_progression_by_age,
+    "estimate_fair_value": market.estimate_fair_value,
     "stream_latest_rating_rows": latest_rows.stream_latest_rating_rows,
     "stream_clean_snapshots": clean_stream.stream_clean_snapshots,
 }
@@ -47,7 +53,7 @@ COMMANDS = {
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m snapmart", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(COMMANDS))
-    parser.add_argument("tables_dir", help="folder holding one <table>.parquet per input table")
+    parser.add_argument("tables_dir", help="folder holding one <table>.parquet (or .csv for clean_csv_files) per input table")
     parser.add_argument("--output-dir", help="root for tables written by the job")
     parser.add_argument("--save", help="folder to save the job's result to")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")

@@ -28,8 +28,8 @@ def blank_to_null(df: DataFrame, columns=None, tokens=NA_TOKENS) -> DataFrame:
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
-    """Strip column names, drop inner spaces and lower-case them; reject collisions."""
-    new = [c.strip().replace(" ", "").lower() for c in df.columns]
+    """Lower-case column names without their spaces and underscores; reject collisions."""
+    new = ["".join(c.replace("_", " ").split()).lower() for c in df.columns]
     if len(set(new)) != len(new):
         raise ValueError(f"normalised column names collide: {new}")
     return df.toDF(*new)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart import functions as sf
@@ -36,6 +36,17 @@ from snapmart.sources.snapshots import EDITIONS, scan_snapshots, spread
 
 KEY_COLUMNS = ["year", "id", "scraped_at"]
 
+# Raw columns whose text has to be read as a number, a date or a tagged name, with their clean columns.
+READ_AS = {
+    "id": "playerid", "age": "age", "overall": "overall", "potential": "potential", "value": "value_euro",
+    "wage": "wage_euro", "special": "special", "international_reputation": "internationalreputation",
+    "weak_foot": "weakfoot", "skill_moves": "skillmoves", "position": "position", "jersey_number": "jerseynumber",
+    "joined": "joined", "loaned_from": "loanedfrom", "contract_valid_until": "contractvaliduntil",
+    "height": "height_cm", "weight": "weight_kg", **{s: s for s in SKILLS},
+    "best_overall_rating": "bestoverallrating", "release_clause": "releaseclause_euro",
+    "defensive_awareness": "defensiveawareness",
+}
+
 
 def newest_edition(editions: Mapping[str, tuple[int, bool]] = EDITIONS) -> int:
     return max(year for year, _ in editions.values())
@@ -61,18 +72,12 @@ def _as_double(c: str):
     return F.expr(f"try_cast(`{c}` AS DOUBLE)")
 
 
-def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
-    """Typed values of every raw row, before reconciliation.
-
-    Keeps ``year``, the stored ``id``, ``scraped_at`` and ``_label`` (the raw body-type
-    label used for rare-label counting), plus the 70 clean columns under their clean
-    names (``clublogo`` not yet cleared or repaired).
-    """
-    t = trimmed(raw)
+def clean_values(t: DataFrame) -> dict[str, Column]:
+    """The typed value of each clean column, from trimmed raw rows."""
     attack, defense = sf.split_work_rate("work_rate")
     lower, upper = sf.range_bounds(sf.height_range("body_type"))
     has_da = "defensive_awareness" in t.columns
-    cols = {
+    return {
         "playerid": sf.parse_integer("_trimmed_id", "bigint"),
         "name": sf.clean_name("name"),
         "year": F.col("year"),
@@ -112,6 +117,17 @@ def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
         "defensiveawareness": (_as_double("defensive_awareness") if has_da
                                else F.lit(None).cast("double")),
     }
+
+
+def parsed(raw: DataFrame, logo_prefix: str = LOGO_URL_PREFIX) -> DataFrame:
+    """Typed values of every raw row, before reconciliation.
+
+    Keeps ``year``, the stored ``id``, ``scraped_at`` and ``_label`` (the raw body-type
+    label used for rare-label counting), plus the 70 clean columns under their clean
+    names (``clublogo`` not yet cleared or repaired).
+    """
+    t = trimmed(raw)
+    cols = clean_values(t)
     return t.select(
         F.col("id"), F.col("scraped_at"), sf.body_label("body_type").alias("_label"),
         *[cols[n].alias(n) for n in names(CLEAN_COLUMNS)])
@@ -342,3 +358,26 @@ def duplicate_snapshot_keys(spark, tables_dir):
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("id", "scraped_at").alias("n_distinct"))
     return groups.where(F.col("n_rows") > 1).select("year", "playerid", "n_rows", "n_distinct")
+
+
+def unreadable_texts(raw: DataFrame) -> DataFrame:
+    """``year, column_name, raw_value, n_rows`` for each text that is not missing but has no clean value."""
+    t = trimmed(raw)
+    clean, types = clean_values(t), dict(CLEAN_COLUMNS)
+
+    def unread(column: str) -> Column:
+        text = F.col("_trimmed_id" if column == "id" else column)
+        value = clean[READ_AS[column]]
+        if types[READ_AS[column]] == "string":
+            value = sf.null_if_token(sf.unicode_trim(value))
+        found = F.struct(F.lit(column).alias("column_name"), text.alias("raw_value"))
+        return F.when(sf.null_if_token(text).isNotNull() & value.isNull(), found)
+
+    texts = F.array_compact(F.array(*[unread(c) for c in READ_AS if c in t.columns]))
+    return (t.select("year", F.explode(texts).alias("t")).groupBy("year", "t.column_name", "t.raw_value")
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def unreadable_values(spark, tables_dir):
+    """Raw texts of both files that cleaning would turn into NULL because it can't read them."""
+    return unreadable_texts(_raw(spark, tables_dir))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from snapmart.config import NA_TOKENS
 from snapmart.functions.text import null_if_token
+from snapmart.operators.cleaning import normalize_headers
 from snapmart.schemas import RAW_TEXT_COLUMNS, raw_columns, struct
+from snapmart.sources.csv import CSV_OPTIONS
 
 # Default editions of the rating files: table name -> (edition year, has defensive_awareness).
 EDITIONS = {"ratings_2021": (2021, False), "ratings_2022": (2022, True)}
@@ -38,24 +40,19 @@ def read_snapshot(spark: SparkSession, path: str, year: int,
     return df.withColumn("year", F.lit(year).cast("int"))
 
 
-def header_name(header: str) -> str:
-    """Column name of a raw file header: stripped, lower-cased, spaces as underscores."""
-    return header.strip().lower().replace(" ", "_")
-
-
 def read_snapshot_csv(spark: SparkSession, path: str, year: int,
                       has_defensive_awareness: bool = True) -> DataFrame:
     """One raw yearly CSV file (headed, doubled quotes) read as text, tagged with ``year``.
 
-    Headers are normalised with ``header_name`` and the declared columns selected in
-    order; a declared column the file lacks (such as the scrape time) is NULL.
+    Columns are found by header, whatever its case and spaces; a declared column the file
+    lacks (such as the scrape time) is NULL.
     """
-    from snapmart.sources.csv import CSV_OPTIONS
     df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    named = df.toDF(*[header_name(c) for c in df.columns])
+    named = normalize_headers(df)
     cols = []
     for name, type_name in raw_columns(has_defensive_awareness):
-        source = F.col(name) if name in named.columns else F.lit(None)
+        header = name.replace("_", "")
+        source = F.col(header) if header in named.columns else F.lit(None)
         cols.append(source.cast(type_name).alias(name))
     return named.select(*cols).withColumn("year", F.lit(year).cast("int"))
 
@@ -112,6 +109,14 @@ def scan_snapshots(spark: SparkSession, tables_dir: str,
     return null_na_tokens(spread(stacked) if spread_rows else stacked, RAW_TEXT_COLUMNS)
 
 
+def scan_csv_snapshots(spark: SparkSession, csv_dir: str,
+                       editions: Mapping[str, tuple[int, bool]] = EDITIONS) -> DataFrame:
+    """The rows of ``scan_snapshots`` from headed CSV files, one ``<table>.csv`` file or folder per edition."""
+    parts = [read_snapshot_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", year, has_da)
+             for name, (year, has_da) in editions.items()]
+    return null_na_tokens(stack_snapshots(parts), RAW_TEXT_COLUMNS)
+
+
 def read_snapshot_stream(spark: SparkSession, folder: str, file_glob: str, year: int,
                          has_defensive_awareness: bool = True,
                          max_files_per_trigger: int | None = None) -> DataFrame:
