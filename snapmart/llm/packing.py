@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
-MARK = "~"
+REMEMBERED_WORDS = 800_000
+# Texts of so many characters together share one call of the tokenizer.
+RUN_CHARS = 4_000_000
 # Pieces of one length are numbered in so many groups, by hash.
 NUMBERING_GROUPS = 256
 
@@ -48,31 +51,36 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.mark, = self._ids(MARK)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield struct.pack(f"<{len(found.ids)}I", *found.ids)
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids, each as four little-endian bytes."""
-        if _NEEDS_WHOLE.search(text):
-            return self._ids(text).tobytes()
-        words = text.split()
-        new = list(set(words).difference(self.known))
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids, each as four little-endian bytes. One call tokenises the new words of all texts."""
+        split = [None if _NEEDS_WHOLE.search(text) else text.split() for text in texts]
+        words = set(chain.from_iterable(own for own in split if own))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list(set(words))
-        # One call tokenises all new words, with a mark after each that no word of the call holds.
-        marked = [word for word in new if MARK in word]
-        plain = [word for word in new if MARK not in word]
-        ids = self._ids("".join(f"{word} {MARK} " for word in plain))
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, np.flatnonzero(ids == self.mark).tolist(), strict=True):
-            self.known[word] = raw[4 * start:4 * end]
-            start = end + 1
-        for word in marked:
-            self.known[word] = self._ids(word).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            new = words
+        new = list(new)
+        self.known.update(zip(new, self._ids(new), strict=True))
+        for text, own in zip(texts, split, strict=True):
+            yield next(self._ids([text])) if own is None else b"".join(map(self.known.__getitem__, own))
+
+
+def text_runs(texts: Iterator[str], most: int = RUN_CHARS) -> Iterator[list[str]]:
+    """The texts in lists of about ``most`` characters; a longer text is in a list with what came before it."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= most:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -94,8 +102,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
         encode = _tokenizers[tokenizer_path].encode
         for batch in batches:
             out = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
+            texts = (text.as_py() or "" for text in batch.column(1))
+            encoded = chain.from_iterable(map(encode, text_runs(texts)))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -97,8 +97,11 @@ def test_packing_plan_places_every_piece_once():
 
 def test_word_ids_equal_whole_text_ids(rows):
     words = packing.WordTokenizer(packing.tokenizer_file())
-    for text in ["a~b ~ c", "x<|endoftext|>y", "it's\x1cso\x85 now", "é é", *[r[1] or "" for r in rows[:20]]]:
-        assert words.encode(text) == words._ids(text).tobytes()
+    texts = ["a~b ~ c", "x<|endoftext|>y", "it's\x1cso\x85 now", "é é", *[r[1] or "" for r in rows[:20]], ""]
+    for run in packing.text_runs(iter(texts), 100):
+        for text, ids in zip(run, words.encode(run), strict=True):
+            whole = words.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == whole
 
 
 def test_fixed_personal_data(spark):
