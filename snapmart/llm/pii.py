@@ -2,10 +2,11 @@
 
 Everything is a column expression, so the work stays in Spark's own operators. Fixed
 patterns give spans that always count. Wider generators propose more, such as a telephone
-number that runs into other digits. Gradient-boosted trees over the format and context of
-a proposal learn from the whole corpus how often its like is confirmed by a fixed pattern,
-and a threshold for each kind, calibrated on documents that the trees have not seen,
-selects the ones to add.
+number without a country code. Gradient-boosted trees over the form and context of a
+proposal learn from the whole corpus how often its like is confirmed by a fixed pattern.
+An unconfirmed proposal may still be right, so that rate is judged against the rate among
+certain spans. A threshold for each kind, calibrated on documents that the trees have not
+seen, selects the ones to add.
 """
 
 from __future__ import annotations
@@ -34,15 +35,18 @@ GENERATORS = {
              r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([\x20-]?)[0-9]{6}\2[0-9]{5})(?![0-9])",
-    "phone": r"(?<![0-9])\+?[0-9]{0,3}[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9])(?:\+?[0-9]{1,3}[\x20.-]?|\+)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
 }
-# A text without a match of this has no span of the kind, fixed or proposed.
-HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]{3}", "phone": r"[0-9]{4}"}
+# A text without a match of the hint has no match of the kind's pattern, which costs more to look for.
+FIXED_HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
+GENERATOR_HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]{4}", "phone": r"[0-9]{4}"}
 LABEL_WORDS = r"(?i)(?:tel|phone|fax|mobile|call|mail|contact|card|visa|account|address|host|\bip)\W"
 CONTEXT_CHARS = 24
-FEATURES = 8
+FEATURES = 5
 TREES = 24
 PRECISION = 0.95
+# Fixed patterns are taken to confirm at least this share of the true spans of a kind.
+LEAST_CONFIRMED = 0.1
 SPANS = "array<struct<start:long,end:long,found:string>>"
 
 
@@ -100,14 +104,17 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
-def _features(kind: str, text: Column, span: Column) -> Column:
-    """Format and context of a proposal as the bits of a number."""
+def _features(text: Column, span: Column) -> Column:
+    """Form and context of a proposal as the bits of a number.
+
+    Nothing here tells whether the fixed pattern matches, such as a leading plus sign.
+    """
     found, digits = span["found"], _digits(span["found"])
     before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS + 1, F.lit(1)).cast("int"),
                          F.least(span["start"], F.lit(CONTEXT_CHARS)).cast("int"))
     after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
-    tests = (is_valid(kind, found), found.startswith("+"), F.contains(found, F.lit("(")),
-             found.rlike(r"[0-9][\x20.-][0-9]"), before.rlike(r"(?:^|[\s(\[:=\"'])$"), after.rlike(r"^(?:$|[\s.,;:!?)\]\"'])"),
+    tests = (found.rlike(r"[0-9][\x20.-][0-9]"), before.rlike(r"(?:^|[\s(\[:=\"'])$"),
+             after.rlike(r"^(?:$|[\s.,;:!?)\]\"'])"),
              digits.rlike(r"^(?:0|([0-9])\1*$)"), before.rlike(LABEL_WORDS))
     return sum((F.when(test, 1 << i).otherwise(0) for i, test in enumerate(tests)), F.lit(0))
 
@@ -117,20 +124,20 @@ def with_fixed_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
 
     def valid(kind: str) -> Column:
-        return F.filter(located(whole, FIXED_PATTERNS[kind], HINTS[kind]), lambda s: is_valid(kind, s["found"]))
+        return F.filter(located(whole, FIXED_PATTERNS[kind], FIXED_HINTS[kind]), lambda s: is_valid(kind, s["found"]))
 
     return docs.withColumns({f"_fixed_{kind}": valid(kind) for kind in KINDS})
 
 
 def with_proposals(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``_proposed_<kind>``: the generators' spans with their features, and whether a fixed span confirms them."""
+    """Adds ``_proposed_<kind>``: the generators' valid spans with their features, and whether a fixed span confirms them."""
     whole = F.coalesce(F.col(text), F.lit(""))
 
     def described(kind: str) -> Column:
         return bound(F.col(f"_fixed_{kind}"), lambda fixed: F.transform(
-            located(whole, GENERATORS[kind], HINTS[kind]),
+            F.filter(located(whole, GENERATORS[kind], GENERATOR_HINTS[kind]), lambda s: is_valid(kind, s["found"])),
             lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-                               _features(kind, whole, s).alias("features"),
+                               _features(whole, s).alias("features"),
                                _overlaps(s, fixed).alias("confirmed"))))
 
     return docs.withColumns({f"_proposed_{kind}": described(kind) for kind in KINDS})
@@ -167,8 +174,10 @@ def train_selector(docs: DataFrame, text: str = "text") -> dict[str, list[int]]:
     """The combinations of features whose proposals are selected, by kind, from all proposals in ``docs``.
 
     Only counts for each combination of features reach the driver. Three quarters of the texts
-    train the trees; the threshold is the lowest score from which on at least ``PRECISION``
-    of the other texts' proposals are confirmed; without one, nothing is selected.
+    train the trees. An unconfirmed proposal counts as unlabelled, not as wrong: what is
+    confirmed of the proposals that resemble certain spans is taken as the rate for true ones
+    (after Elkan and Noto). The threshold is the lowest score from which on at least
+    ``PRECISION`` of that rate is confirmed in the other texts; without one, nothing is selected.
     """
     fold = (F.pmod(F.xxhash64(text), F.lit(4)) == 0).alias("apart")
     proposed = with_proposals(with_fixed_spans(docs.select(text), text), text)
@@ -184,7 +193,8 @@ def train_selector(docs: DataFrame, text: str = "text") -> dict[str, list[int]]:
         trees = boosted_trees(seen[:, 0], seen[:, 2], seen[:, 3])
         scores = tree_scores(apart[:, 0], trees)
         order = np.argsort(-scores, kind="stable")
-        precise = np.cumsum(apart[order, 3]) >= PRECISION * np.cumsum(apart[order, 2])
+        rate = max(LEAST_CONFIRMED, float((seen[:, 3] ** 2 / seen[:, 2]).sum() / max(1, seen[:, 3].sum())))
+        precise = np.cumsum(apart[order, 3]) >= PRECISION * rate * np.cumsum(apart[order, 2])
         ends = np.append(scores[order][1:] != scores[order][:-1], True)[:len(order)]
         good = np.flatnonzero(precise & ends) if len(order) else []
         least = scores[order][good[-1]] if len(good) else np.inf

@@ -116,6 +116,22 @@ def test_fixed_personal_data(spark):
     assert [g[0] for g in got[3:]] == ["", "", ""] and got[3][1] is None
 
 
+def test_phones_and_cards_in_short_groups(spark):
+    # Made-up personal data.
+    texts = ["+33 1 42 68 53 00", "+420 123 456 789", "41 11 11 11 11 11 11 11"]
+    found = pii.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                               {kind: [] for kind in pii.KINDS})
+    assert [r[0] for r in found.orderBy("doc_id").select(pii.redacted("text")).collect()] == ["[phone]"] * 2 + ["[card]"]
+
+
+def test_phones_without_country_code_are_selected(spark):
+    # Made-up telephone numbers, half of them without a country code, and made-up keys.
+    texts = [f"call {'+1 ' if i % 2 else ''}(555) {100 + i}-4567 now, key=a{10 ** 9 + i}f" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.personal_spans(docs, pii.train_selector(docs)).select("doc_id", pii.redacted("text")).collect()
+    assert all(text == f"call [phone] now, key=a{10 ** 9 + i}f" for i, text in found)
+
+
 def test_page_text():
     # A made-up page with the usual surroundings.
     page = """<html><head><title>T</title></head><body><ul class=menu><li><a href=/>Home</a></ul>
