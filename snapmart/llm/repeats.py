@@ -5,7 +5,8 @@ Each such passage is known by its anchor, the byte group in it with the least ha
 equal passages have equal anchors and meet in the same task. There they go through an
 index family: every new batch gets an array of its suffixes, sorted by a hash of their
 first ``length`` bytes, is merge-scanned against the arrays there are, and arrays of about
-equal size are merged, so each suffix is merged a logarithmic number of times.
+equal size are merged, so each suffix is merged a logarithmic number of times. The passages
+of an anchor with very many places are counted by their hashes instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from snapmart.llm.common import BYTE_VALUES, mixed, read_table, span_hashes, sto
 
 LENGTH = 200
 ANCHOR_BYTES = 24
+# An anchor with more places than this is too much for one task.
+MOST_PLACES = 2000
+# Different passages that a task counts before it sends them on.
+HELD_COUNTS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,6 +81,106 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
             grams[anchors[begins].astype(np.int64)], rows[begins])
 
 
+def wanted_runs(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs whose anchor is among their text's ``keys``, for each block of ``row``, ``text`` and ``keys``.
+
+    Yields the block's bytes and offsets, and each run's first and last start, anchor hash, row key and place in its text.
+    """
+    ids, wanted = batch.column(0).to_numpy(), batch.column(2)
+    for first, data, offsets in text_blocks(batch.column(1)):
+        lows, highs, keys, rows = anchored_runs(data, offsets, length)
+        edges = np.searchsorted(rows, np.arange(len(offsets)))
+        chosen = np.concatenate([a + np.flatnonzero(np.isin(keys[a:b], wanted[first + k].values.to_numpy().view(np.uint64)))
+                                 for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))])
+        lows, rows = lows[chosen], rows[chosen]
+        yield data, offsets, lows, highs[chosen], keys[chosen], ids[first + rows], lows - offsets[rows]
+
+
+def joined_spans(owner: np.ndarray, place: np.ndarray, length: int) -> pa.RecordBatch:
+    """Passages at ``place`` in ``owner`` as spans, one for neighbouring places."""
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
+    begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], len(owner))[:len(begins)] - 1
+    return pa.RecordBatch.from_arrays([pa.array(owner[begins]), pa.array(place[begins]), pa.array(place[ends] + length)],
+                                      ["owner", "start", "end"])
+
+
+def repeats_by_count(texts: DataFrame, length: int, groups: int) -> DataFrame:
+    """``owner``, ``start`` and ``end`` of the repeated passages with an anchor in ``keys`` (``row``, ``text``, ``keys``).
+
+    Counts are added up before they are sent, and each of the ``groups`` of texts gets the
+    hash of a repeated passage once, so a passage in very many texts is no burden to a task.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts of one task make a group, so most of a passage's places are counted where they are.
+        part = TaskContext.get().partitionId() % groups
+        for batch in batches:
+            for data, _, lows, highs, _, owners, places in wanted_runs(batch, length):
+                counts = highs - lows + 1
+                starts = np.arange(counts.sum()) + np.repeat(lows - np.cumsum(counts) + counts, counts)
+                hashes = span_hashes(BYTE_VALUES[data], starts, starts + length)
+                own = [x.tobytes() for x in np.split(hashes, np.cumsum(counts)[:-1])] if len(lows) else []
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(owners), part, np.int32)), pa.array(owners),
+                                                  pa.array(places), pa.array(own, pa.binary())],
+                                                 ["part", "owner", "start", "hashes"])
+
+    def summed(part: np.ndarray, hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((hashes, part))
+        part, hashes = part[order], hashes[order]
+        new = np.ones(len(part), bool)
+        new[1:] = (part[1:] != part[:-1]) | (hashes[1:] != hashes[:-1])
+        at = np.flatnonzero(new)
+        return part[at], hashes[at], np.add.reduceat(n[order], at) if len(at) else n
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held = nothing
+        for batch in batches:
+            own = batch.column(1).to_pylist()
+            part = np.repeat(batch.column(0).to_numpy(), [len(x) // 8 for x in own])
+            hashes = np.frombuffer(b"".join(own), np.int64)
+            new = summed(part, hashes, np.ones(len(part), np.int64))
+            held = summed(*map(np.append, held, new))
+            if len(held[0]) > HELD_COUNTS:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["part", "hash", "n"])
+                held = nothing
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["part", "hash", "n"])
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, listed, known = None, [], None
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)] if len(parts) else [0]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                if parts[a] != part:
+                    part, listed, known = parts[a], [], None
+                # A group's repeated hashes come before its texts.
+                first = b - a - batch.column(1).slice(a, b - a).null_count
+                if first:
+                    listed.append(batch.column(1).slice(a, first).to_numpy())
+                if first == b - a or not listed:
+                    continue
+                known = np.sort(np.concatenate(listed)) if known is None else known
+                owner, start = (batch.column(k).slice(a + first, b - a - first).to_numpy() for k in (2, 3))
+                own = batch.column(4).slice(a + first, b - a - first).to_pylist()
+                counts = np.array([len(x) // 8 for x in own])
+                hashes = np.frombuffer(b"".join(own), np.int64)
+                places = np.arange(len(hashes)) + np.repeat(start - np.cumsum(counts) + counts, counts)
+                again = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+                yield joined_spans(np.repeat(owner, counts)[again], places[again], length)
+
+    runs = stored(texts.mapInArrow(hashed, "part int, owner long, start long, hashes binary"))
+    again = (runs.select("part", "hashes").mapInArrow(counted, "part int, hash long, n long")
+             .groupBy("hash", "part").agg(F.sum("n").alias("n"))
+             .groupBy("hash").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).where("n > 1")
+             .select(F.explode("parts").alias("part"), "hash"))
+    return (again.unionByName(runs, allowMissingColumns=True).select("part", "hash", "owner", "start", "hashes")
+            .repartition(groups, "part").sortWithinPartitions("part", F.col("hash").isNull())
+            .mapInArrow(chosen, "owner long, start long, end long"))
+
+
 class SuffixLevels:
     """Sorted arrays of suffixes, by the hash of their first bytes, in geometrically growing sizes."""
 
@@ -119,7 +225,7 @@ def _cut(text: bytes, spans: list[tuple[int, int]], length: int) -> tuple[int, i
     return len(data), int(gone.sum()), int(runs), hashlib.sha256(data[~gone].tobytes()).hexdigest()
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, most_places: int = MOST_PLACES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` for each row of ``docs``.
 
     A byte goes if a passage of ``length`` bytes that covers it also starts at any other place
@@ -140,27 +246,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                                  ["key", "owner"])
 
     found = stored(texts.select("row", "text").mapInArrow(anchors, "key long, owner long"))
-    shared = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    by_text = found.join(shared, "key", "left_semi").groupBy("owner").agg(F.collect_set("key").alias("keys"))
+    shared = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    crowded = F.broadcast(shared.where(F.col("n") > most_places).select("key"))
     placed = texts.repartition(parts, "row")
 
+    def with_keys(anchored: DataFrame) -> DataFrame:
+        by_text = anchored.groupBy("owner").agg(F.collect_set("key").alias("keys"))
+        return placed.join(by_text, placed["row"] == by_text["owner"]).select("row", "text", "keys")
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = batch.column(0).to_numpy(), batch.column(3)
-            out = []
-            for first, data, offsets in text_blocks(batch.column(2)):
-                lows, highs, keys, rows = anchored_runs(data, offsets, length)
-                edges = np.searchsorted(rows, np.arange(len(offsets)))
-                for k in range(len(offsets) - 1):
-                    a, b = edges[k], edges[k + 1]
-                    own = wanted[first + k].values.to_numpy().view(np.uint64)
-                    for i in a + np.flatnonzero(np.isin(keys[a:b], own)):
-                        out.append((int(keys[i].view(np.int64)), int(ids[first + k]), int(lows[i] - offsets[k]),
-                                    data[lows[i]:highs[i] + length].tobytes()))
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                ["key", "row", "start", "context"])
+            for data, _, lows, highs, keys, owners, places in wanted_runs(batch, length):
+                around = [data[a:b + length].tobytes() for a, b in zip(lows, highs, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(owners), pa.array(places), pa.array(around, pa.binary())],
+                    ["key", "row", "start", "context"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, owners, places = SuffixLevels(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -174,16 +274,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             owners.append(batch.column(1).to_numpy()[rows])
             places.append(batch.column(2).to_numpy()[rows] + starts - offsets[rows])
         owner, place = np.concatenate(owners)[levels.matched], np.concatenate(places)[levels.matched]
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
-        begins = np.flatnonzero(new)
-        ends = np.append(begins[1:], len(owner))[:len(begins)] - 1
-        yield pa.RecordBatch.from_arrays([pa.array(owner[begins]), pa.array(place[begins]),
-                                          pa.array(place[ends] + length)], ["owner", "start", "end"])
-
-    matched = (placed.join(by_text, placed["row"] == by_text["owner"]).select("row", "doc_id", "text", "keys")
-               .mapInArrow(contexts, "key long, row long, start long, context binary")
+        yield joined_spans(owner, place, length)
+
+    few = found.join(crowded, "key", "left_anti").join(shared, "key", "left_semi")
+    matched = (with_keys(few).mapInArrow(contexts, "key long, row long, start long, context binary")
                .repartition(parts, "key").mapInArrow(match, "owner long, start long, end long"))
+    if not crowded.isEmpty():
+        matched = matched.union(repeats_by_count(with_keys(found.join(crowded, "key", "left_semi")), length, parts))
     spans = matched.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -71,6 +71,18 @@ def test_repeated_passages_are_cut(docs, rows, empty):
     assert repeats.remove_repeats(empty, length).count() == 0
 
 
+def test_crowded_anchors_are_counted_apart(docs, spark, monkeypatch):
+    want = {tuple(r) for r in repeats.remove_repeats(docs, 40).collect()}
+    assert {tuple(r) for r in repeats.remove_repeats(docs, 40, most_places=2).collect()} == want
+    # One made-up passage in many texts, each with other words around it.
+    texts = [(i, f"{i * 7919} " * 9 + "the same notice " * 4 + f" {i * 104729}" * 9) for i in range(300)]
+    contexts = []
+    monkeypatch.setattr(repeats, "repeats_by_count", lambda texts, *more, real=repeats.repeats_by_count: (
+        contexts.append(texts.count()), real(texts, *more))[1])
+    got = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), 60, most_places=100).collect()
+    assert contexts == [300] and min(r["n_removed"] for r in got) >= 64
+
+
 def test_mix_meets_targets(docs, empty):
     mixed = mixing.mix_sources(docs, mixing.word_count("text")).toPandas()
     assert mixed["copies"].max() <= 2
