@@ -23,11 +23,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, once."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each group of near duplicates, once.
+
+    Rows are told apart by id and text, as ids may be missing or shared by different texts.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    groups = ngram_join.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

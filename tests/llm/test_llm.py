@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from snapmart.llm import (fingerprints, html_text, kneser_ney, mixing, neighbours, ngram_join, packing, pii, quality,
                           repeats)
 
@@ -166,6 +167,14 @@ def test_neighbours_are_exact_when_all_cells_are_visited(spark):
     assert set(by_query) == {0, 100, 200}
 
 
+def test_one_row_of_each_group_stays_without_ids(spark):
+    texts = ["a b c d e f g", "h i j k l m n", None, "o p q r s t u"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, None), (7, texts[3]), (7, texts[0]), (7, "v w x y z")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter((*rows[i], "x") for i in (1, 3, 4, 5, 6))
+
+
 def test_fingerprints_follow_edits(docs):
     a = "".join(random.Random(1).choices("abcdefgh ", k=3000))
     near = fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(a[:1500] + "x" + a[1500:]))
