@@ -120,7 +120,7 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, centroids: int =
     vectors = vectors.where(F.size("vector") == width)
     share = min(1.0, FITTING_ROWS / total)
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
-    rows = [r["vector"] for r in sample.select("vector").collect()] or [vectors.first()["vector"]]
+    rows = [r["vector"] for r in sample.distinct().select("vector").collect()] or [vectors.first()["vector"]]
     fitted, half = np.array(rows), max(1, width // 2)
     first, second = (fit_centroids(x, centroids) if x.shape[1] else np.zeros((1, 0))
                      for x in (fitted[:, :half], fitted[:, half:]))
@@ -131,10 +131,11 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, centroids: int =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.int32())],
                                              ["vec_id", "vector", "cell"])
 
-    indexed = stored(vectors.mapInArrow(assign, "vec_id long, vector array<double>, cell int"))
+    indexed = stored(vectors.distinct().mapInArrow(assign, "vec_id long, vector array<double>, cell int"))
     sizes = np.zeros(len(first) * len(second), np.int64)
     for r in indexed.groupBy("cell").count().collect():
         sizes[r["cell"]] = r["count"]
+    total = int(sizes.sum())
     enough = max(int(np.ceil(visited_share * total)), min(total, 100 * k))
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,7 +178,12 @@ def _search_block(indexed: DataFrame, block: DataFrame, width: int, cells: int,
                 own, x = part.column(0).to_numpy(), _vectors(part.column(1), width)
                 open_ = visits[:, part.column(2).to_numpy()] & (ids[:, None] != own[None])
                 rough = np.where(open_, _squares(q, x), np.inf)
-                edge = np.partition(rough, min(k, len(own)) - 1, axis=1)[:, min(k, len(own)) - 1]
+                # An id with several vectors takes one place, by its nearest.
+                order = np.argsort(own, kind="stable")
+                firsts = np.flatnonzero(np.append(True, np.diff(own[order]) != 0))
+                by_id = rough if len(firsts) == len(own) else np.minimum.reduceat(rough[:, order], firsts, axis=1)
+                last = min(k, len(firsts)) - 1
+                edge = np.partition(by_id, last, axis=1)[:, last]
                 # Products round differently from differences, so near ties stay in.
                 margin = 1e-9 * (1 + (q * q).sum(1) + (x * x).sum(1).max())
                 i, j = np.nonzero(open_ & (rough <= (edge + margin)[:, None]))

@@ -167,6 +167,13 @@ def test_neighbours_are_exact_when_all_cells_are_visited(spark):
     assert set(by_query) == {0, 100, 200}
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 41)] + [(2, [2.0, 1.0])] * 1500 + [(3, [3.0, 1 + i / 99]) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = neighbours.nearest_neighbours(table, neighbours.F.col("vec_id") == 1, centroids=4)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == list(range(2, 12))
+
+
 def test_one_row_of_each_group_stays_without_ids(spark):
     texts = ["a b c d e f g", "h i j k l m n", None, "o p q r s t u"]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, None), (7, texts[3]), (7, texts[0]), (7, "v w x y z")]
