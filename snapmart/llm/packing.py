@@ -19,7 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.common import read_table, stored
@@ -36,7 +36,7 @@ NUMBERING_GROUPS = 256
 
 # Special tokens, and separators that Python splits at but the tokenizer does not.
 _NEEDS_WHOLE = re.compile("<\\||[\x1c-\x1f]")
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 class WordTokenizer:
@@ -91,8 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """The pieces of each document of ``docs`` (``doc_id``, ``text``): its ids and an end id.
 
     A document longer than ``capacity`` is cut into full pieces and a last, shorter one.
-    NULL and empty texts hold the end id alone. ``ids_crc32`` is taken over the piece's
-    ids as little-endian unsigned 32-bit numbers.
+    NULL and empty texts hold the end id alone. ``ids`` has the piece's tokens.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -101,18 +100,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         encode = _tokenizers[tokenizer_path].encode
         for batch in batches:
-            out = []
+            out, tokens = [], []
             texts = (text.as_py() or "" for text in batch.column(1))
             encoded = chain.from_iterable(map(encode, text_runs(texts)))
             for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    out.append((doc, piece, at // 4, len(part) // 4))
+                    tokens.append(part)
+            columns = list(zip(*out, strict=True)) or [[]] * 4
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+            ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids],
+                                             ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -248,8 +250,19 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def ids_crc32(ids: str) -> Column:
+    """CRC-32 of a piece's ids as little-endian unsigned 32-bit numbers."""
+
+    @F.arrow_udf("long")
+    def of(pieces: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(piece.values.to_numpy().astype("<u4")) for piece in pieces], pa.int64())
+
+    return of(ids)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces with their places in sequences of 4096 tokens."""
+    """Every document's pieces with a checksum of their ids and their places in sequences of 4096 tokens."""
     docs = read_table(spark, tables_dir, "documents")
-    packed = pack_pieces(stored(token_pieces(docs, tokenizer_file())))
+    pieces = token_pieces(docs, tokenizer_file()).withColumn("ids_crc32", ids_crc32("ids")).drop("ids")
+    packed = pack_pieces(stored(pieces))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -11,7 +11,6 @@ of an anchor with very many places are counted by their hashes instead, over all
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -209,7 +208,7 @@ class SuffixLevels:
             self.levels.append((keys, numbers[at]))
 
 
-def _cut(text: bytes, spans: list[tuple[int, int]], length: int) -> tuple[int, int, int, str]:
+def _cut(text: bytes, spans: list[tuple[int, int]], length: int) -> tuple[bytes, list[dict[str, int]]]:
     data = np.frombuffer(text, np.uint8)
     change = np.zeros(len(data) + 1, np.int64)
     starts, hashes, rows = passages(data, np.array([0, len(data)]), length)
@@ -221,12 +220,12 @@ def _cut(text: bytes, spans: list[tuple[int, int]], length: int) -> tuple[int, i
     np.add.at(change, own, 1)
     np.add.at(change, ends, -1)
     gone = np.cumsum(change[:-1]) > 0
-    runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(len(gone) and gone[0])
-    return len(data), int(gone.sum()), int(runs), hashlib.sha256(data[~gone].tobytes()).hexdigest()
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()
+    return data[~gone].tobytes(), [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, most_places: int = MOST_PLACES) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` for each row of ``docs``.
+    """``doc_id``, the ``kept`` bytes and the ``removed`` spans (``start``, ``end``, in bytes) for each row of ``docs``.
 
     A byte goes if a passage of ``length`` bytes that covers it also starts at any other place
     of any text; passages never cross texts and are judged on the texts as given. NULL is an
@@ -283,22 +282,29 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_places: int = MOS
         matched = matched.union(repeats_by_count(with_keys(found.join(crowded, "key", "left_semi")), length, parts))
     spans = matched.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    @F.arrow_udf("kept binary, removed array<struct<start:long,end:long>>")
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for one, own in zip(text, spans, strict=True):
             listed = own.values if own.is_valid else None
             pairs = [] if listed is None else np.stack([listed.field(0).to_numpy(), listed.field(1).to_numpy()], 1).tolist()
             rows.append(_cut(one.as_py().encode(), pairs, length))
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
-            ["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        kept, removed = list(zip(*rows, strict=True)) or [[]] * 2
+        spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, spans_type)], ["kept", "removed"])
 
     return (placed.join(spans, placed["row"] == spans["owner"], "left")
             .select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*"))
 
 
+def removal_digests(cut: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` for each row of ``remove_repeats``."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return (cut.withColumn("n_removed", removed)
+            .select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without passages of 200 bytes that also stand elsewhere."""
-    return remove_repeats(read_table(spark, tables_dir, "documents"))
+    """Digests of what is left of every document without passages of 200 bytes that also stand elsewhere."""
+    return removal_digests(remove_repeats(read_table(spark, tables_dir, "documents")))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -60,7 +61,9 @@ def test_repeated_passages_are_cut(docs, rows, empty):
     length = 40
     texts = [(t or "").encode() for _, t, *_ in rows]
     seen = Counter(t[p:p + length] for t in texts for p in range(len(t) - length + 1))
-    got = {r[0]: tuple(r[1:]) for r in repeats.remove_repeats(docs, length).collect()}
+    cut = repeats.remove_repeats(docs, length).persist()
+    got = {r[0]: tuple(r[1:]) for r in repeats.removal_digests(cut).collect()}
+    left = {r["doc_id"]: r for r in cut.collect()}
     for i, text in enumerate(texts):
         gone = np.zeros(len(text) + 1, bool)
         for p in range(len(text) - length + 1):
@@ -69,19 +72,20 @@ def test_repeated_passages_are_cut(docs, rows, empty):
         kept = bytes(b for b, g in zip(text, gone) if not g)
         spans = int(np.count_nonzero(gone[:-1] & ~gone[1:]))
         assert got[i] == (len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+        assert left[i]["kept"] == kept and all(gone[s["start"]:s["end"]].all() for s in left[i]["removed"])
     assert repeats.remove_repeats(empty, length).count() == 0
 
 
 def test_crowded_anchors_are_counted_apart(docs, spark, monkeypatch):
-    want = {tuple(r) for r in repeats.remove_repeats(docs, 40).collect()}
-    assert {tuple(r) for r in repeats.remove_repeats(docs, 40, most_places=2).collect()} == want
+    want = set(repeats.removal_digests(repeats.remove_repeats(docs, 40)).collect())
+    assert set(repeats.removal_digests(repeats.remove_repeats(docs, 40, most_places=2)).collect()) == want
     # One made-up passage in many texts, each with other words around it.
     texts = [(i, f"{i * 7919} " * 9 + "the same notice " * 4 + f" {i * 104729}" * 9) for i in range(300)]
     contexts = []
     monkeypatch.setattr(repeats, "repeats_by_count", lambda texts, *more, real=repeats.repeats_by_count: (
         contexts.append(texts.count()), real(texts, *more))[1])
     got = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), 60, most_places=100).collect()
-    assert contexts == [300] and min(r["n_removed"] for r in got) >= 64
+    assert contexts == [300] and all(len(r["kept"]) <= len(texts[r["doc_id"]][1]) - 64 for r in got)
 
 
 def test_mix_meets_targets(docs, empty):
@@ -117,6 +121,18 @@ def test_word_ids_equal_whole_text_ids(rows):
             assert np.frombuffer(ids, "<u4").tolist() == whole
 
 
+def test_packed_pieces_hold_their_tokens(spark):
+    text = "some words of a text " * 9
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    pieces = packing.token_pieces(docs, packing.tokenizer_file(), capacity=16).persist()
+    packed = packing.pack_pieces(pieces, 16).orderBy("doc_id", "piece").collect()
+    whole = packing.WordTokenizer(packing.tokenizer_file()).tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum((r["ids"] for r in packed if r["doc_id"] == 1), []) == [*whole, packing.END_ID]
+    assert packed[-1]["ids"] == [packing.END_ID] and all(len(r["ids"]) == r["length"] for r in packed)
+    sums = [r[0] for r in pieces.orderBy("doc_id", "piece").select(packing.ids_crc32("ids")).collect()]
+    assert sums == [zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in packed]
+
+
 def test_fixed_personal_data(spark):
     # Made-up personal data.
     texts = ["mail a.b@c.example.com, ip 1.2.3.4.5 999.1.1.1", "card 4111 1111 1111 1111 or 4111111111111112",
