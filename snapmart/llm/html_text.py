@@ -21,7 +21,7 @@ from snapmart.llm.common import read_table
 
 # Elements that never hold an article's text.
 SKIPPED_TAGS = frozenset(
-    "head script style noscript template iframe object svg canvas audio video nav aside footer form button "
+    "head script style noscript template iframe object svg canvas audio video nav aside footer button "
     "select textarea dialog menu".split())
 # Elements whose content is text up to their own end tag.
 RAW_TAGS = ("script", "style", "textarea", "title", "noscript", "iframe")
@@ -32,7 +32,7 @@ INLINE_TAGS = frozenset(
 # Blocks that are text themselves, so they are part of an article and not the whole of it.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Words in class, id or role that mark menus, adverts, notices, forms and reader comments.
+# Words in class, id or role that hint at menus, adverts, notices, forms and reader comments.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer disqus footer header login menu modal nav navbar navigation newsletter notice notices popup "
@@ -53,22 +53,51 @@ _SPACE = re.compile(r"\s+")
 class Node:
     """A block of a page: its text runs and child blocks in order, and counts over its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "doubts")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool = False) -> None:
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.doubts: frozenset[str] = frozenset()
 
 
-def _is_skipped(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in SKIPPED_TAGS or tag == "header" and parent.tag not in ("article", "main"):
-        return True
+def _is_skipped(tag: str, parent: Node) -> bool:
+    return tag in SKIPPED_TAGS or tag == "header" and parent.tag not in ("article", "main")
+
+
+def _doubts(tag: str, attributes: str) -> frozenset[str]:
+    """What speaks against an element's text: that it is a form, and words of its names."""
+    if tag == "form":
+        return frozenset(["form"])
     if tag in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
+        return frozenset()
     names = " ".join("".join(found) for found in _NAMED.findall(attributes)).lower()
-    return not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return SKIPPED_NAMES.intersection(re.split(r"[^a-z]+", names))
+
+
+def _skip_doubtful(nodes: list[Node]) -> None:
+    """Leaves out doubtful blocks, except one with most of the page's text outside links, or with a title."""
+    if not any(node.doubts for node in nodes):
+        return
+    plain, linked, titled = {}, {}, set()
+    for node in reversed(nodes):
+        own = plain[id(node)] = plain.get(id(node), 0) + node.chars - node.link_chars
+        links = linked[id(node)] = linked.get(id(node), 0) + node.link_chars
+        if node.parent:
+            up = id(node.parent)
+            plain[up], linked[up] = plain.get(up, 0) + own, linked.get(up, 0) + links
+            if node.tag == "h1" or id(node) in titled:
+                titled.add(up)
+    for node in nodes:
+        if node.parent and node.parent.skipped:
+            node.skipped = True
+        elif node.doubts:
+            own = plain[id(node)]
+            title = node.doubts == {"header"} and id(node) in titled and own > linked[id(node)]
+            node.skipped = node.skipped or not (2 * own > plain[id(nodes[0])] or title)
 
 
 def parse_blocks(page: str) -> list[Node]:
@@ -96,7 +125,7 @@ def parse_blocks(page: str) -> list[Node]:
         if inline and closing and node.tag != tag:
             continue
         # An inline element is part of its block's text unless it is left out itself.
-        if inline and not closing and (tag in VOID_TAGS or not (node.skipped or _is_skipped(tag, attributes, node))):
+        if inline and not closing and (tag in VOID_TAGS or not (node.skipped or _is_skipped(tag, node) or _doubts(tag, attributes))):
             if tag in ("br", "hr", "img") and not node.skipped:
                 node.parts.append(" ")
             node.tags += 1
@@ -111,10 +140,12 @@ def parse_blocks(page: str) -> list[Node]:
         ends = CLOSED_BY.get(tag, {"p"} if tag not in INLINE_TAGS else ())
         if node.tag in ends or node.tag == "p" and tag not in INLINE_TAGS:
             node = node.parent
-        node.parts.append(child := Node(tag, node, node.skipped or _is_skipped(tag, attributes, node)))
+        node.parts.append(child := Node(tag, node, node.skipped or _is_skipped(tag, node)))
+        child.doubts = _doubts(tag, attributes)
         nodes.append(child)
         node = child
     add(page[at:])
+    _skip_doubtful(nodes)
     return nodes
 
 
@@ -174,9 +205,10 @@ def main_text(page: str | None) -> str:
     inside = set(path)
 
     def keep(n: Node) -> bool:
+        # A doubtful block that is still here has the article or its title.
         if id(n.parent) in inside and (n.parent is best or id(n.parent) not in path):
             inside.add(id(n))
-        elif id(n) not in path and (n.density >= threshold or n.tag in HEADINGS):
+        elif id(n) not in path and (n.density >= threshold or n.tag in HEADINGS or n.doubts):
             inside.add(id(n))
         return id(n) in inside
 

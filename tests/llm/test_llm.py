@@ -170,6 +170,14 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class=no-sidebar", "form action=/"])
+def test_page_text_in_doubtful_wrappers(wrapper):
+    # A made-up page.
+    page = f"""<body><{wrapper}><div class='entry-header'><h1>Title</h1></div><div><p>First long enough text of the page.
+      <p>Second one, also long enough.</div><div class=sidebar><p>Other things.</div></{wrapper.split()[0]}></body>"""
+    assert html_text.main_text(page) == "Title\nFirst long enough text of the page.\nSecond one, also long enough."
+
+
 def test_neighbours_are_exact_when_all_cells_are_visited(spark):
     x = np.random.default_rng(2).normal(size=(300, 6)).round(1)
     x[50:80] = x[0]
