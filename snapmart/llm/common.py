@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.session import ensure_checkpoint_dir
 
@@ -30,6 +31,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def with_group_values(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Rows with the columns of their group; ``key`` is never NULL and unique in ``groups``.
+
+    Groups with at least a thousandth of all ``total`` rows, a thousand at most, are
+    broadcast, so no key of the shuffled join has more rows than that.
+    """
+    large = F.broadcast(groups.where(F.col(size) * 1000 >= total))
+    small = groups.where(F.col(size) * 1000 < total)
+    return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(small, key))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -75,9 +87,10 @@ def text_blocks(column: pa.Array, most: int = 1 << 17) -> Iterator[tuple[int, np
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of each word in a block of texts."""
-    word = ~_IS_GAP[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               is_gap: np.ndarray = _IS_GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of each word in a block of texts; ``is_gap`` tells for each byte if it parts words."""
+    word = ~is_gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, ends = word.copy(), word.copy()
