@@ -16,7 +16,7 @@ from snapmart.config import NA_TOKENS
 from snapmart.functions.text import null_if_token
 from snapmart.operators.cleaning import normalize_headers
 from snapmart.schemas import RAW_TEXT_COLUMNS, raw_columns, struct
-from snapmart.sources.csv import CSV_OPTIONS
+from snapmart.sources.csv import read_headed_csv
 
 # Default editions of the rating files: table name -> (edition year, has defensive_awareness).
 EDITIONS = {"ratings_2021": (2021, False), "ratings_2022": (2022, True)}
@@ -47,8 +47,7 @@ def read_snapshot_csv(spark: SparkSession, path: str, year: int,
     Columns are found by header, whatever its case and spaces; a declared column the file
     lacks (such as the scrape time) is NULL.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    named = normalize_headers(df)
+    named = normalize_headers(read_headed_csv(spark, path))
     cols = []
     for name, type_name in raw_columns(has_defensive_awareness):
         header = name.replace("_", "")
