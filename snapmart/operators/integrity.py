@@ -33,21 +33,19 @@ def check_primary_key(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 def check_foreign_keys(fact: DataFrame, keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Non-NULL fact key values with no parent row.
 
-    ``keys`` maps a fact column to ``(parent DataFrame, parent key)``. The fact is
-    pre-aggregated to one row per key value before the anti join, so the join sees
-    distinct values only. Returns ``fk_column, key_value, n_rows``.
+    ``keys`` maps a fact column to ``(parent DataFrame, parent key)``. All keys are unpivoted
+    and counted in one pass over the fact; the anti join then sees one row for each column
+    and value, and each parent once. Returns ``fk_column, key_value, n_rows``.
     """
-    frames = []
-    for column, (dim, dim_key) in keys.items():
-        counts = (fact.where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("key_value"))
-                  .agg(F.count(F.lit(1)).alias("n_rows")))
-        parents = dim.select(F.col(dim_key).alias("key_value")).distinct()
-        orphans = counts.join(parents, "key_value", "left_anti")
-        frames.append(orphans.select(F.lit(column).alias("fk_column"),
-                                     F.col("key_value").cast("bigint").alias("key_value"),
-                                     "n_rows"))
-    return _union(frames)
+    parents = {(id(dim), key): dim.select(F.col(key).cast("bigint").alias("key_value")) for dim, key in keys.values()}
+    number = {parent: i for i, parent in enumerate(parents)}
+    held = F.array(*[F.struct(F.lit(column).alias("fk_column"), F.lit(number[id(dim), key]).alias("parent"),
+                              F.col(column).cast("bigint").alias("key_value"))
+                     for column, (dim, key) in keys.items()])
+    counts = (fact.select(F.explode(held).alias("k")).select("k.*").where(F.col("key_value").isNotNull())
+              .groupBy("fk_column", "parent", "key_value").agg(F.count(F.lit(1)).alias("n_rows")))
+    known = _union([df.withColumn("parent", F.lit(number[parent])) for parent, df in parents.items()])
+    return counts.join(known, ["parent", "key_value"], "left_anti").select("fk_column", "key_value", "n_rows")
 
 
 def check_column_lengths(tables: Mapping[str, tuple[DataFrame, str, Mapping[str, int]]]) -> DataFrame:

@@ -6,11 +6,14 @@ both), positions, work rates and years by value. Unknown labels and new players
 appended with keys numbered after the current largest key, and every clean row of
 the export becomes a fact row. Only the appended rows are checked: their keys must
 not collide with existing ones, and every key of an appended fact row must have a
-parent. The merged tables are published in one commit.
+parent. Only appended rows are written: the merged tables are the existing files plus one new
+folder each, published in one commit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +21,10 @@ from snapmart.operators.cleaning import conform
 from snapmart.operators.integrity import assert_empty
 from snapmart.operators.keys import dense_keys
 from snapmart.plans.checks import foreign_key_report, primary_key_report
-from snapmart.plans.loading import _work_table, warehouse_store
+from snapmart.plans.loading import warehouse_store, write_work_table
 from snapmart.plans.star import build_dim_player, build_fact
-from snapmart.schemas import (
-    DIMCLUB_COLUMNS, DIMPOSITION_COLUMNS, DIMWORKRATE_COLUMNS, DIMYEAR_COLUMNS, FACT_COLUMNS,
-    STAR_TABLES,
-)
-from snapmart.sources.snapshots import read_table
+from snapmart.schemas import FACT_COLUMNS, PRIMARY_KEYS, STAR_TABLES
+from snapmart.sources.snapshots import read_table, table_path
 
 
 def _next_key(dim: DataFrame, key: str) -> int:
@@ -32,71 +32,56 @@ def _next_key(dim: DataFrame, key: str) -> int:
     return (dim.agg(F.max(key)).first()[0] or 0) + 1
 
 
-def extend_dimension(dim: DataFrame, candidates: DataFrame, match_on: list[str], order_by: list[str],
-                     key: str, columns) -> tuple[DataFrame, DataFrame]:
-    """Existing rows plus candidate rows whose ``match_on`` values the dimension lacks.
-
-    Returns ``(merged, appended)``; appended rows are numbered after the largest key.
-    """
+def new_labels(dim: DataFrame, candidates: DataFrame, match_on: list[str], order_by: list[str],
+               key: str) -> DataFrame:
+    """Candidate rows whose ``match_on`` values the dimension lacks, numbered after its largest key."""
     new = candidates.join(dim.select(*match_on).distinct(), match_on, "left_anti").distinct()
-    appended = conform(dense_keys(new, order_by, key, start=_next_key(dim, key)), columns)
-    return conform(dim, columns).unionByName(appended), appended
+    return dense_keys(new, order_by, key, start=_next_key(dim, key))
 
 
-def merge_export(export: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Merged star tables and the appended parts, from a clean export with ``scraped_at``."""
-    years, new_years = extend_dimension(
-        tables["dimyear"], export.select("year").where(F.col("year").isNotNull()),
-        ["year"], ["year"], "yearid", DIMYEAR_COLUMNS)
-    positions, new_positions = extend_dimension(
-        tables["dimposition"], export.select("position").where(F.col("position").isNotNull()),
-        ["position"], ["position"], "positionid", DIMPOSITION_COLUMNS)
-    rates = export.select(F.explode(F.array("attackworkrate", "defenseworkrate"))
-                          .alias("workratevalue")).where(F.col("workratevalue").isNotNull())
-    workrates, new_workrates = extend_dimension(
-        tables["dimworkrate"], rates, ["workratevalue"], ["workratevalue"], "workrateid",
-        DIMWORKRATE_COLUMNS)
-    pairs = export.select("clubname", "clublogo").where(
-        F.col("clubname").isNotNull() & F.col("clublogo").isNotNull())
-    clubs, new_clubs = extend_dimension(
-        tables["dimclub"], pairs, ["clubname"], ["clubname", "clublogo"], "clubid",
-        DIMCLUB_COLUMNS)
-    players = build_dim_player(export)
-    new_players = players.join(tables["dimplayer"].select("playerid").distinct(), "playerid",
-                               "left_anti")
-    new_facts = build_fact(export, years, clubs, positions, workrates)
-    merged = {
-        "dimplayer": conform(tables["dimplayer"], STAR_TABLES["dimplayer"]).unionByName(new_players),
-        "dimclub": clubs, "dimyear": years, "dimposition": positions, "dimworkrate": workrates,
-        "factplayerstats": conform(tables["factplayerstats"], FACT_COLUMNS).unionByName(new_facts),
+def merge_export(export: DataFrame, tables: dict[str, DataFrame],
+                 write: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> dict[str, dict[str, DataFrame]]:
+    """Merged star tables and their appended rows, from a clean export with ``scraped_at``.
+
+    ``write`` stores the appended rows of a table and returns them read back, so that they are
+    worked out once although the fact's lookups read them again.
+    """
+    rates = export.select(F.explode(F.array("attackworkrate", "defenseworkrate")).alias("workratevalue"))
+    labels = {
+        "dimyear": (export.select("year"), ["year"], ["year"], "yearid"),
+        "dimposition": (export.select("position"), ["position"], ["position"], "positionid"),
+        "dimworkrate": (rates, ["workratevalue"], ["workratevalue"], "workrateid"),
+        "dimclub": (export.select("clubname", "clublogo"), ["clubname"], ["clubname", "clublogo"], "clubid"),
     }
-    appended = {"dimplayer": new_players, "dimclub": new_clubs, "dimyear": new_years,
-                "dimposition": new_positions, "dimworkrate": new_workrates,
-                "factplayerstats": new_facts}
+    existing = {name: conform(tables[name], columns) for name, columns in STAR_TABLES.items()}
+    appended = {name: write(name, conform(new_labels(existing[name], rows.na.drop(), *how), STAR_TABLES[name]))
+                for name, (rows, *how) in labels.items()}
+    appended["dimplayer"] = write("dimplayer", build_dim_player(export).join(
+        existing["dimplayer"].select("playerid").distinct(), "playerid", "left_anti"))
+    merged = {name: existing[name].unionByName(new) for name, new in appended.items()}
+    appended["factplayerstats"] = write("factplayerstats", build_fact(
+        export, merged["dimyear"], merged["dimclub"], merged["dimposition"], merged["dimworkrate"]))
+    merged["factplayerstats"] = existing["factplayerstats"].unionByName(appended["factplayerstats"])
     return {"merged": merged, "appended": appended}
 
 
 def merge_export_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the rating files and append them to the warehouse tables of ``tables_dir``.
 
-    Writes the merged warehouse through the versioned store and returns the merged
-    fact table read back.
+    Publishes the merged warehouse in the versioned store, with the existing files read where
+    they lie, and returns the merged fact table read back.
     """
+    run = warehouse_store(spark).begin()
     tables = {name: read_table(spark, tables_dir, name) for name in STAR_TABLES}
-    store = warehouse_store(spark)
-    run = store.begin()
-    export = _work_table(spark, tables_dir, run)
-    parts = merge_export(export, tables)
-    written = {name: run.write(name, df, STAR_TABLES[name],
-                               partition_by=["yearid"] if name == "factplayerstats" else ())
-               for name, df in parts["merged"].items()}
-    appended = parts["appended"]
-    collisions = primary_key_report({
-        name: written[name].join(appended[name].select(key).distinct(), key, "left_semi")
-        for name, key in (("dimplayer", "playerid"), ("dimclub", "clubid"), ("dimyear", "yearid"),
-                          ("dimposition", "positionid"), ("dimworkrate", "workrateid"))})
+    for name in STAR_TABLES:
+        run.adopt(name, table_path(tables_dir, name))
+    parts = merge_export(write_work_table(spark, tables_dir, run), tables,
+                         lambda name, df: run.append(name, df, STAR_TABLES[name]))
+    merged, appended = parts["merged"], parts["appended"]
+    collisions = primary_key_report({name: merged[name].join(appended[name].select(key).distinct(), key, "left_semi")
+                                     for name, key in PRIMARY_KEYS.items()})
     assert_empty(collisions, "key check of appended dimension rows")
-    orphans = foreign_key_report({**written, "factplayerstats": appended["factplayerstats"]})
+    orphans = foreign_key_report({**merged, "factplayerstats": appended["factplayerstats"]})
     assert_empty(orphans, "foreign key check of appended facts")
     run.commit()
     return run.read("factplayerstats", FACT_COLUMNS)

@@ -7,7 +7,9 @@ from ``spark.checkpoint.dir``, a shared folder that survives executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "snapmart.output.dir"
 
@@ -35,3 +37,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or output_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def stored_columns(df: DataFrame) -> DataFrame:
+    """``df`` computed once into Parquet files in the checkpoint folder; readers load only their columns."""
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
