@@ -69,13 +69,16 @@ def _is_skipped(tag: str, parent: Node) -> bool:
 
 
 def _doubts(tag: str, attributes: str) -> frozenset[str]:
-    """What speaks against an element's text: that it is a form, and words of its names."""
+    """What speaks against an element's text: that it is a form, and its names or, for one that holds others, their words.
+
+    A paragraph or a piece of text may have any name that only contains such a word, such as ``share-price``.
+    """
     if tag == "form":
         return frozenset(["form"])
     if tag in ("html", "body", "main", "article") or "=" not in attributes:
         return frozenset()
     names = " ".join("".join(found) for found in _NAMED.findall(attributes)).lower()
-    return SKIPPED_NAMES.intersection(re.split(r"[^a-z]+", names))
+    return SKIPPED_NAMES.intersection(names.split() if tag in TEXT_TAGS or tag in INLINE_TAGS else re.split(r"[^a-z]+", names))
 
 
 def _skip_doubtful(nodes: list[Node]) -> None:
@@ -172,19 +175,26 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
-def _blocks(node: Node, keep) -> Iterator[str]:
+def _blocks(root: Node, keep) -> Iterator[str]:
+    """Texts of the blocks below ``root`` in page order; blocks within an inline element are part of its text."""
     run: list[str] = []
-    for part in node.parts:
+    open_nodes, inline_nodes = [(iter(root.parts), False)], 0
+    while open_nodes:
+        parts, inline = open_nodes[-1]
+        part = next(parts, None)
         if isinstance(part, str):
             run.append(part)
-        elif part.tag in INLINE_TAGS:
-            run += [] if part.skipped else _blocks(part, keep)
-        else:
+            continue
+        if part is None:
+            open_nodes.pop()
+            inline_nodes -= inline
+        inline = inline if part is None else part.tag in INLINE_TAGS
+        if not inline and not inline_nodes:
             yield "".join(run)
             run = []
-            if not part.skipped and keep(part):
-                yield from _blocks(part, keep)
-    yield "".join(run)
+        if part is not None and not part.skipped and (inline or keep(part)):
+            open_nodes.append((iter(part.parts), inline))
+            inline_nodes += inline
 
 
 def main_text(page: str | None) -> str:

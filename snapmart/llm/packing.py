@@ -27,10 +27,12 @@ from snapmart.llm.common import read_table, stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
-# Texts of so many characters together share one call of the tokenizer.
-RUN_CHARS = 4_000_000
+# Memory for the words whose ids a worker remembers before it starts anew, and about what a word takes besides its text.
+REMEMBERED_BYTES, WORD_BYTES = 100_000_000, 200
+# Words in one call of the tokenizer, whose answers take many times their size.
+CALL_WORDS = 10_000
+# Texts of so many characters together have their new words found at once.
+RUN_CHARS = 1_000_000
 # Pieces of one length are numbered in so many groups, by hash.
 NUMBERING_GROUPS = 256
 
@@ -51,21 +53,24 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids, each as four little-endian bytes. One call tokenises the new words of all texts."""
+        """Each text's ids, each as four little-endian bytes. The new words of all texts are tokenised together."""
         split = [None if _NEEDS_WHOLE.search(text) else text.split() for text in texts]
         words = set(chain.from_iterable(own for own in split if own))
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
-            new = words
-        new = list(new)
-        self.known.update(zip(new, self._ids(new), strict=True))
+            self.size = 0
+        new = list(words.difference(self.known))
+        for at in range(0, len(new), CALL_WORDS):
+            call = new[at:at + CALL_WORDS]
+            self.known.update(zip(call, self._ids(call), strict=True))
+        self.size += sum(map(len, new)) + WORD_BYTES * len(new)
         for text, own in zip(texts, split, strict=True):
             yield next(self._ids([text])) if own is None else b"".join(map(self.known.__getitem__, own))
 
@@ -99,22 +104,23 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
         if tokenizer_path not in _tokenizers:
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         encode = _tokenizers[tokenizer_path].encode
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
         for batch in batches:
-            out, tokens = [], []
-            texts = (text.as_py() or "" for text in batch.column(1))
-            encoded = chain.from_iterable(map(encode, text_runs(texts)))
-            for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    out.append((doc, piece, at // 4, len(part) // 4))
-                    tokens.append(part)
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-            ends = np.cumsum([0, *columns[3]]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids],
-                                             ["doc_id", "piece", "start", "length", "ids"])
+            docs_left = iter(batch.column(0).to_pylist())
+            # A run's pieces leave at once, so memory follows the runs and the longest text.
+            for run in text_runs(text.as_py() or "" for text in batch.column(1)):
+                out, tokens = [], []
+                for ids in encode(run):
+                    ids, doc = ids + end, next(docs_left)
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        out.append((doc, piece, at // 4, len(part) // 4))
+                        tokens.append(part)
+                columns = list(zip(*out, strict=True))
+                ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), ids],
+                                                 ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

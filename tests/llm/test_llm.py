@@ -167,6 +167,10 @@ def test_page_text():
       <div><h1>Title</h1><p>First &amp; <b>long</b> enough\n text of the page.<p>Second one, <span class="ad">buy</span>also long.
       </div><div class="comments"><p>I like it very much indeed.</p></div><footer>End</footer>"""
     assert html_text.main_text(page) == "Title\nFirst & long enough text of the page.\nSecond one, also long."
+    deep = "<div>" * 5000 + "<p>" + "A deep but long enough text of the page. " * 9 + "</p>" + "</div>" * 5000
+    assert html_text.main_text(f"<body>{deep}</body>").startswith("A deep but long")
+    named = page.replace("Second one", "<i class='ad-hoc'>Second</i> one").replace("<p>", "<p class='share-price'>")
+    assert html_text.main_text(named) == html_text.main_text(page)
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
