@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm.common import BYTE_VALUES, mixed, read_table, span_hashes, stored, text_blocks
+from snapmart.session import stored_columns
 
 LENGTH = 200
 ANCHOR_BYTES = 24
@@ -244,7 +245,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_places: int = MOS
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[first + rows])],
                                                  ["key", "owner"])
 
-    found = stored(texts.select("row", "text").mapInArrow(anchors, "key long, owner long"))
+    found = stored_columns(texts.select("row", "text").mapInArrow(anchors, "key long, owner long"))
     shared = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     crowded = F.broadcast(shared.where(F.col("n") > most_places).select("key"))
     placed = texts.repartition(parts, "row")
