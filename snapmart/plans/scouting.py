@@ -19,7 +19,7 @@ FORMATION = ("GK", "LB", "CB", "CB", "RB", "CM", "CM", "CM", "LW", "ST", "RW")
 ELEVENS = "year int, nationality string, slot int, position string, playerid bigint, overall int, total_overall bigint"
 STYLES = 8
 # Starting points tried for the styles; the tightest result counts.
-SEEDS = (1, 2, 3, 4, 5)
+SEEDS = (1, 2, 3)
 
 
 def best_assignment(worth: np.ndarray) -> np.ndarray | None:
@@ -118,7 +118,7 @@ def playing_styles(shapes: DataFrame, styles: int = STYLES, seeds: tuple[int, ..
             [(r["shape"], i) for i, r in enumerate(kinds, 1)], "shape array<double>, style int")
         return shapes.join(F.broadcast(numbered), "shape").select("playerid", "style", F.lit(0.0).alias("distance"))
     vectors = shapes.withColumn("features", array_to_vector("shape")).persist()
-    models = [KMeans(k=styles, seed=seed, maxIter=100, tol=1e-3, initSteps=5).fit(vectors) for seed in seeds]
+    models = [KMeans(k=styles, seed=seed, maxIter=60, tol=0.01, initSteps=5).fit(vectors) for seed in seeds]
     best = min(models, key=lambda m: m.summary.trainingCost)
     grouped = best.transform(vectors).select("playerid", "shape", (F.col("prediction") + 1).alias("style"))
     centres = grouped.groupBy("style").agg(F.array(*[F.avg(F.col("shape")[i]) for i in range(len(kinds[0]["shape"]))]).alias("c"))
