@@ -45,3 +45,26 @@ def test_known_club_names_reuse_their_keys(merged):
     known = {r[0]: r[1] for r in tables["dimclub"].groupBy("clubname").agg({"clubid": "min"}).collect()}
     new_names = {r[0] for r in parts["appended"]["dimclub"].select("clubname").collect()}
     assert not (new_names & set(known))
+
+
+def test_merging_adds_files_and_leaves_old_ones(spark, data_root):
+    import tempfile
+
+    from snapmart.plans.loading import warehouse_store
+    from snapmart.plans.merge import merge_export_into_warehouse
+    from snapmart.schemas import FACT_COLUMNS
+    from snapmart.session import OUTPUT_DIR_CONF
+    spark.conf.set(OUTPUT_DIR_CONF, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        fact = merge_export_into_warehouse(spark, f"{data_root}/odd")
+        store = warehouse_store(spark)
+        folders = store.current()
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+    given = read_table(spark, f"{data_root}/odd", "factplayerstats")
+    for name in STAR_TABLES:
+        old, new = folders[name]
+        assert old == f"{data_root}/odd/{name}.parquet" and new.startswith(store.root)
+    added = spark.read.parquet(folders["factplayerstats"][1])
+    assert added.count() and rows_of(store.read("factplayerstats", FACT_COLUMNS)) == rows_of(fact)
+    assert fact.count() == given.count() + added.count()
