@@ -12,12 +12,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import WORD_PATTERN, read_table
+from snapmart.llm.common import WORD_PATTERN, read_table, stored, with_group_values
 
 # Documents in one sampling bucket of a source, about. Buckets are taken whole in seeded
 # order; only the documents of the last one are chosen singly.
 BUCKET_DOCS = 4096
 WEIGHT_CYCLE = (5, 2, 1)
+# Rows of a table of sources, or of singly chosen documents, that may be broadcast.
+BROADCAST_ROWS = 200_000
 
 
 def word_count(text: str) -> Column:
@@ -77,45 +79,47 @@ def mix_sources(docs: DataFrame, size: Column, share: float = 1.5, max_epochs: f
     are sampled follows a hash of their ids and ``seed``, so reruns agree; rows of equal id
     in a source are taken together. Columns of ``docs`` with the added names are replaced.
     """
-    rank = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sized = docs.withColumns({"size": size, "_rank": rank})
-    light = sized.select(F.col("source").alias("_source"), "_rank", F.col("size").alias("_size"))
+    docs = docs.withColumns({
+        "size": size, "_rank": F.xxhash64("doc_id", F.lit(seed)),
+        # Never NULL, and the NULL source comes last.
+        "_source": F.coalesce(F.concat(F.lit("a"), F.col("source").cast("string")), F.lit("b"))}).drop("source_size", "target", "copies")
+    light = stored(docs.select("_source", "_rank", F.col("size").alias("_size")))
     totals = light.groupBy("_source").agg(F.sum("_size").alias("source_size"),
                                           F.count(F.lit(1)).alias("_docs"))
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("_source"))) - 1
+    position = F.row_number().over(Window.orderBy("_source")) - 1
     targets = source_targets(totals.withColumn("weight", cycled_weight(position, weights)), share, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12))
-    targets = (targets.withColumn("_whole", F.coalesce(epochs, F.lit(0)))
-               .withColumn("_need", F.col("target") - F.col("_whole") * F.col("source_size"))
-               .withColumn("_buckets", F.ceil(F.col("_docs") / BUCKET_DOCS)))
+    targets = stored(targets.withColumn("_whole", F.coalesce(epochs, F.lit(0)))
+                     .withColumn("_need", F.col("target") - F.col("_whole") * F.col("source_size"))
+                     .withColumn("_buckets", F.ceil(F.col("_docs") / BUCKET_DOCS)))
+    few_sources, total = targets.count() <= BROADCAST_ROWS, light.count()
     bucket = F.floor((F.shiftrightunsigned("_rank", 33) / float(1 << 31)) * F.col("_buckets"))
 
-    def with_bucket(rows: DataFrame, more: DataFrame) -> DataFrame:
-        return (rows.join(more, rows["_source"].eqNullSafe(more["_to"]), "left").drop("_to")
-                .withColumn("_bucket", bucket))
+    def with_bucket(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        """Rows with the values of their source; no task gathers a source."""
+        joined = (rows.join(F.broadcast(sources), "_source") if few_sources
+                  else with_group_values(rows, sources, "_source", "_docs", total))
+        return joined.withColumn("_bucket", bucket)
 
-    filled = (with_bucket(light, targets.select(F.col("_source").alias("_to"), "_buckets", "_need"))
+    filled = (with_bucket(light, targets.select("_source", "_docs", "_buckets", "_need"))
               .groupBy("_source", "_bucket", "_need").agg(F.sum("_size").alias("_in_bucket")))
     so_far = F.sum("_in_bucket").over(Window.partitionBy("_source").orderBy("_bucket"))
     last = (filled.withColumn("_before", so_far - F.col("_in_bucket"))
             .where(F.col("_before") <= F.col("_need"))
             .groupBy("_source").agg(F.max("_bucket").alias("_last"),
                                     F.max_by(F.col("_need") - F.col("_before"), "_bucket").alias("_need")))
-    plan = (targets.drop("_need", "_docs", "weight").join(last.withColumnRenamed("_source", "_of"),
-                                                F.col("_source").eqNullSafe(F.col("_of")), "left")
-            .drop("_of").withColumnRenamed("_source", "_to"))
+    plan = stored(targets.drop("_need", "weight").join(last, "_source", "left"))
     edge = (with_bucket(light, plan).where(F.col("_bucket") == F.col("_last"))
             .groupBy("_source", "_rank", "_need").agg(F.sum("_size").alias("_size")))
-    kind = dict(light.dtypes)["_source"]
-    picked = (edge.groupBy("_source").applyInPandas(_filled, f"_source {kind}, _rank long")
-              .select(F.col("_source").alias("_from"), F.col("_rank").alias("_picked")))
-    mixed = with_bucket(sized.drop("source_size", "target", "copies").withColumn("_source", F.col("source")), plan)
-    mixed = mixed.join(picked, mixed["_source"].eqNullSafe(picked["_from"])
-                       & (mixed["_rank"] == picked["_picked"]), "left")
+    picked = stored(edge.groupBy("_source").applyInPandas(_filled, "_source string, _rank long")
+                    .withColumn("_picked", F.lit(True)))
+    if picked.count() <= BROADCAST_ROWS:
+        picked = F.broadcast(picked)
     extra = (F.col("_bucket") < F.col("_last")) | F.col("_picked").isNotNull()
     copies = F.col("_whole") + F.coalesce(extra.cast("long"), F.lit(0))
-    return (mixed.withColumn("copies", copies.cast("long"))
-            .drop("_rank", "_source", "_whole", "_buckets", "_last", "_need", "_bucket", "_from", "_picked"))
+    return (with_bucket(docs, plan.drop("_need")).join(picked, ["_source", "_rank"], "left")
+            .withColumn("copies", copies.cast("long"))
+            .drop("_rank", "_source", "_docs", "_whole", "_buckets", "_last", "_bucket", "_picked"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

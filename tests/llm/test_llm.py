@@ -97,6 +97,13 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mix_sources(empty, mixing.word_count("text")).count() == 0
 
 
+def test_mix_is_the_same_without_broadcasts(docs, monkeypatch):
+    want = Counter(map(tuple, mixing.mix_sources(docs, mixing.word_count("text")).select("doc_id", "target", "copies").collect()))
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    got = mixing.mix_sources(docs, mixing.word_count("text")).select("doc_id", "target", "copies").collect()
+    assert Counter(map(tuple, got)) == want and sum(want.values()) == docs.count()
+
+
 def test_packing_plan_places_every_piece_once():
     rng = np.random.default_rng(1)
     for capacity in (7, 50):
@@ -195,6 +202,32 @@ def test_neighbours_are_exact_when_all_cells_are_visited(spark):
     assert set(by_query) == {0, 100, 200}
 
 
+def test_neighbours_by_default_are_mostly_the_true_ones(spark):
+    rng = np.random.default_rng(5)
+    x, short = rng.normal(size=(4000, 16)), rng.normal(size=(30, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000 + i, v.tolist()) for i, v in enumerate(short)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, neighbours.F.col("vec_id") % 100 == 0)
+    found = got.toPandas().groupby("query_id")["vec_id"].apply(set)
+    hits = [len(found[q] & set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11].tolist())) for q in range(0, 4000, 100)]
+    assert np.mean(hits) >= 9
+    # Vectors of another length are searched among their own.
+    assert found[5000] == set((5000 + np.argsort(((short - short[0]) ** 2).sum(1))[1:11]).tolist())
+    assert neighbours.nearest_neighbours(table.limit(0), neighbours.F.lit(True)).count() == 0
+
+
+def test_only_visited_cells_are_compared(monkeypatch):
+    rng = np.random.default_rng(6)
+    x, cells = rng.normal(size=(500, 4)), rng.integers(0, 20, 500)
+    pairs = []
+    monkeypatch.setattr(neighbours, "_squares", lambda a, b, real=neighbours._squares: (
+        pairs.append(len(a) * len(b)), real(a, b))[1])
+    visits = [np.array([1, 2]), np.array([2, 19, 77])]
+    queries, found, _ = neighbours.Tile(np.arange(500), x, cells).nearest(np.array([900, 901]), x[:2], visits, 10)
+    assert sum(pairs) == sum(int(np.isin(cells, v).sum()) for v in visits)
+    assert all(cells[f] in visits[q - 900] for q, f in zip(queries, found, strict=True)) and len(found) == 20
+
+
 def test_repeated_vectors_take_one_place(spark):
     rows = [(i, [float(i), 1.0]) for i in range(1, 41)] + [(2, [2.0, 1.0])] * 1500 + [(3, [3.0, 1 + i / 99]) for i in range(30)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
