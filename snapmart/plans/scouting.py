@@ -91,8 +91,8 @@ def strongest_elevens(fact: DataFrame, players: DataFrame, years: DataFrame, pos
             .groupBy("year", "nationality").applyInPandas(_eleven, ELEVENS))
 
 
-def skill_shapes(fact: DataFrame, years: DataFrame, year: int) -> DataFrame:
-    """``playerid`` and ``shape``: each player's skills in ``year``, less the player's own mean.
+def skill_values(fact: DataFrame, years: DataFrame, year: int) -> DataFrame:
+    """``playerid`` and ``skills``: each player's skills in ``year``.
 
     A player has the greatest value of each skill; the other players' mean stands in for a missing
     one, and a skill that nobody has is left out.
@@ -101,9 +101,14 @@ def skill_shapes(fact: DataFrame, years: DataFrame, year: int) -> DataFrame:
     skills = rows.groupBy("playerid").agg(*[F.max(s).alias(s) for s in SKILLS])
     means = skills.agg(*[F.avg(s).alias(s) for s in SKILLS]).first().asDict()
     values = F.array(*[F.coalesce(s, F.lit(m)) for s, m in means.items() if m is not None])
-    own_mean = F.aggregate("v", F.lit(0.0), lambda total, x: total + x) / F.size("v")
-    return (skills.select("playerid", values.cast("array<double>").alias("v")).withColumn("m", own_mean)
-            .select("playerid", F.transform("v", lambda x: x - F.col("m")).alias("shape")))
+    return skills.select("playerid", values.cast("array<double>").alias("skills"))
+
+
+def skill_shapes(fact: DataFrame, years: DataFrame, year: int) -> DataFrame:
+    """``playerid`` and ``shape``: each player's skills in ``year``, less the player's own mean."""
+    own_mean = F.aggregate("skills", F.lit(0.0), lambda total, x: total + x) / F.size("skills")
+    return (skill_values(fact, years, year).withColumn("m", own_mean)
+            .select("playerid", F.transform("skills", lambda x: x - F.col("m")).alias("shape")))
 
 
 def playing_styles(shapes: DataFrame, styles: int = STYLES, seeds: tuple[int, ...] = SEEDS) -> DataFrame:
