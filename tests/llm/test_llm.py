@@ -251,6 +251,38 @@ def test_fingerprints_follow_edits(docs):
     assert fingerprints.edited_fingerprints(docs).count() == docs.count()
 
 
+def test_edits_at_both_ends_weigh_alike():
+    """Made-up texts of many lengths with a new first or last fifth."""
+    rng = random.Random(2)
+    start, end = [], []
+    for n in (300, 1000, 4000, 20_000, 100_000) * 12:
+        text, new = ("".join(rng.choices("abcdefgh ", k=k)) for k in (n, n // 5))
+        own = fingerprints.fingerprint(text)
+        start.append(fingerprints.likeness(own, fingerprints.fingerprint(new + text[n // 5:])))
+        end.append(fingerprints.likeness(own, fingerprints.fingerprint(text[:-(n // 5)] + new)))
+    assert abs(sum(start) - sum(end)) < 0.05 * len(start) and min(sum(start), sum(end)) > 0.6 * len(start)
+
+
+def test_near_groups_equal_a_comparison_of_all_pairs(spark):
+    """Made-up texts in groups of near copies, with repeated, empty and missing ones."""
+    rng = random.Random(6)
+    texts = [None, "", "a", "a", "b"]
+    for n in (150, 250, 260, 500, 1020, 3000) * 5:
+        text = "".join(rng.choices("abcdefgh ", k=n))
+        cuts = [rng.randrange(n) for _ in range(4)]
+        texts += [text, text, *[text[:c] + "xyz" + text[c + 1:] for c in cuts]]
+    rows = [(i, fingerprints.fingerprint(t or "")) for i, t in enumerate(texts)] + [(None, fingerprints.fingerprint("a"))]
+    group = list(range(len(texts)))
+    for i, a in rows[:-1]:
+        for j, b in rows[:i]:
+            if group[i] != group[j] and fingerprints.likeness(a, b) >= fingerprints.NEAR:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = {r["fingerprint"]: r["near_id"] for r in
+           fingerprints.near_groups(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()}
+    assert [got[p] for _, p in rows[:-1]] == group
+    assert fingerprints.near_groups(spark.createDataFrame([], "doc_id long, fingerprint string")).count() == 0
+
+
 def test_word_pair_scores(docs, rows, empty, spark):
     model = kneser_ney.train_word_pairs(docs)
     tokens = [WORD.findall((t or "").lower()) + ["end"] for _, t, *_ in rows]
