@@ -81,17 +81,22 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
             grams[anchors[begins].astype(np.int64)], rows[begins])
 
 
-def wanted_runs(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs whose anchor is among their text's ``keys``, for each block of ``row``, ``text`` and ``keys``.
+def wanted_runs(batch: pa.RecordBatch, length: int, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs with a ``wanted`` anchor, for each block of ``row`` and ``text``.
 
+    ``wanted`` is sorted and not empty; without it, the anchors wanted of each text are in a third column.
     Yields the block's bytes and offsets, and each run's first and last start, anchor hash, row key and place in its text.
     """
-    ids, wanted = batch.column(0).to_numpy(), batch.column(2)
+    ids = batch.column(0).to_numpy()
     for first, data, offsets in text_blocks(batch.column(1)):
         lows, highs, keys, rows = anchored_runs(data, offsets, length)
-        edges = np.searchsorted(rows, np.arange(len(offsets)))
-        chosen = np.concatenate([a + np.flatnonzero(np.isin(keys[a:b], wanted[first + k].values.to_numpy().view(np.uint64)))
-                                 for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))])
+        if wanted is None:
+            edges = np.searchsorted(rows, np.arange(len(offsets)))
+            own = [batch.column(2)[first + k].values.to_numpy().view(np.uint64) for k in range(len(offsets) - 1)]
+            chosen = np.concatenate([a + np.flatnonzero(np.isin(keys[a:b], some))
+                                     for a, b, some in zip(edges[:-1], edges[1:], own, strict=True)])
+        else:
+            chosen = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys)
         lows, rows = lows[chosen], rows[chosen]
         yield data, offsets, lows, highs[chosen], keys[chosen], ids[first + rows], lows - offsets[rows]
 
@@ -106,9 +111,10 @@ def joined_spans(owner: np.ndarray, place: np.ndarray, length: int) -> pa.Record
                                       ["owner", "start", "end"])
 
 
-def repeats_by_count(texts: DataFrame, length: int, groups: int) -> DataFrame:
-    """``owner``, ``start`` and ``end`` of the repeated passages with an anchor in ``keys`` (``row``, ``text``, ``keys``).
+def repeats_by_count(texts: DataFrame, wanted: np.ndarray, length: int, groups: int) -> DataFrame:
+    """``owner``, ``start`` and ``end`` of the repeated passages of ``texts`` (``row``, ``text``) with a ``wanted`` anchor.
 
+    Texts are read where they are and not sent.
     Counts are added up before they are sent, and each of the ``groups`` of texts gets the
     hash of a repeated passage once, so a passage in very many texts is no burden to a task.
     """
@@ -117,7 +123,7 @@ def repeats_by_count(texts: DataFrame, length: int, groups: int) -> DataFrame:
         # Texts of one task make a group, so most of a passage's places are counted where they are.
         part = TaskContext.get().partitionId() % groups
         for batch in batches:
-            for data, _, lows, highs, _, owners, places in wanted_runs(batch, length):
+            for data, _, lows, highs, _, owners, places in wanted_runs(batch, length, wanted):
                 counts = highs - lows + 1
                 starts = np.arange(counts.sum()) + np.repeat(lows - np.cumsum(counts) + counts, counts)
                 hashes = span_hashes(BYTE_VALUES[data], starts, starts + length)
@@ -247,13 +253,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_places: int = MOS
 
     found = stored_columns(texts.select("row", "text").mapInArrow(anchors, "key long, owner long"))
     shared = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    crowded = F.broadcast(shared.where(F.col("n") > most_places).select("key"))
+    # One anchor for every ``most_places`` places at most, so there are few of these.
+    crowded = shared.where(F.col("n") > most_places).select("key").toArrow()["key"].to_numpy()
     placed = texts.repartition(parts, "row")
 
-    def with_keys(anchored: DataFrame) -> DataFrame:
-        by_text = anchored.groupBy("owner").agg(F.collect_set("key").alias("keys"))
-        return placed.join(by_text, placed["row"] == by_text["owner"]).select("row", "text", "keys")
-
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, _, lows, highs, keys, owners, places in wanted_runs(batch, length):
@@ -276,11 +279,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_places: int = MOS
         owner, place = np.concatenate(owners)[levels.matched], np.concatenate(places)[levels.matched]
         yield joined_spans(owner, place, length)
 
-    few = found.join(crowded, "key", "left_anti").join(shared, "key", "left_semi")
-    matched = (with_keys(few).mapInArrow(contexts, "key long, row long, start long, context binary")
+    by_text = (found.join(shared.where(F.col("n") <= most_places), "key", "left_semi")
+               .groupBy("owner").agg(F.collect_set("key").alias("keys")))
+    # With all columns of ``placed``, so that Spark sends the texts once, for this step and for the cuts.
+    anchored = placed.join(by_text, placed["row"] == by_text["owner"]).select("row", "text", "keys", "doc_id")
+    matched = (anchored.mapInArrow(contexts, "key long, row long, start long, context binary")
                .repartition(parts, "key").mapInArrow(match, "owner long, start long, end long"))
-    if not crowded.isEmpty():
-        matched = matched.union(repeats_by_count(with_keys(found.join(crowded, "key", "left_semi")), length, parts))
+    if len(crowded):
+        wanted = np.sort(crowded.view(np.uint64))
+        matched = matched.union(repeats_by_count(texts.select("row", "text"), wanted, length, parts))
     spans = matched.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("kept binary, removed array<struct<start:long,end:long>>")

@@ -88,6 +88,13 @@ def test_crowded_anchors_are_counted_apart(docs, spark, monkeypatch):
     assert contexts == [300] and all(len(r["kept"]) <= len(texts[r["doc_id"]][1]) - 64 for r in got)
 
 
+def test_texts_are_sent_once_for_the_cuts(docs):
+    cut = repeats.remove_repeats(docs, 40)
+    cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("Exchange hashpartitioning(row#") == 2
+
+
 def test_mix_meets_targets(docs, empty):
     mixed = mixing.mix_sources(docs, mixing.word_count("text")).toPandas()
     assert mixed["copies"].max() <= 2
