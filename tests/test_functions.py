@@ -17,6 +17,14 @@ def test_unicode_trim(spark):
     assert run(spark, sf.unicode_trim, [" x ", " a b　", "\t\n", None]) == ["x", "a b", "", None]
 
 
+def test_visible_texts_are_not_searched_for_whitespace(spark):
+    # Made-up values whose ends are visible, blank or outside ASCII.
+    values = ["x", "a b", "~", "Ćo", "oÇ", "x\u00a0", "\u3000x", "\x1cx", "x\x7f", " ", "", None]
+    assert run(spark, sf.unicode_trim, values) == ["x", "a b", "~", "Ćo", "oÇ", "x", "x", "x", "x\x7f", "", "", None]
+    plan = spark.createDataFrame([("x",)], "v string").select(sf.unicode_trim("v"))._jdf.queryExecution().toString()
+    assert "CASE WHEN" in plan
+
+
 def test_clean_name(spark):
     assert run(spark, sf.clean_name, ["10 A. Novak", "Ann 2 Lee", "123", "Š. Ćoøst", None]) == \
         ["A. Novak", "Ann", None, "Š. Ćoøst", None]
