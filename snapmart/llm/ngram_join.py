@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from snapmart.llm.common import mixed, read_table, stored, text_blocks, word_hashes
 from snapmart.llm.components import connected_components
+from snapmart.session import stored_columns
 
 WORDS = 5
 # Links need this many hundredths of the union in common.
@@ -168,10 +169,10 @@ def heavy_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Links that connect all linked sets of which at least one is heavy."""
     # The rarest n-grams: linked sets have one in common among these, at places that leave enough after them.
     longest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("own")
-    lists = stored(sets.where(F.col("n") * 100 > boundary * percent)
-                   .select("set_id", "n", "own", F.posexplode(F.slice("gram", F.lit(1), F.greatest(longest, F.lit(0)).cast("int")))
-                           .alias("at", "gram"))
-                   .withColumn("at", F.col("at") + F.col("own")))
+    rarest = F.slice("gram", F.lit(1), F.greatest(longest, F.lit(0)).cast("int"))
+    lists = stored_columns(sets.where(F.col("n") * 100 > boundary * percent)
+                           .select("set_id", "n", "own", F.posexplode(rarest).alias("at", "gram"))
+                           .withColumn("at", F.col("at") + F.col("own")))
     typical = lists.groupBy("gram").agg(F.min(F.struct(F.col("own") / F.col("n"), "set_id", "n")).alias("t"))
     needed = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
     fits = (needed <= F.least("n", "m")) & (F.col("at") <= F.col("n") - needed)
@@ -198,9 +199,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     texts without words have an empty set and no links. Words and n-grams are compared by
     64-bit hashes.
     """
-    keyed = stored(docs.select("doc_id", set_keys("text", words).alias("k")).select("doc_id", "k.n", "k.set_id"))
+    keyed = stored_columns(docs.select("doc_id", set_keys("text", words).alias("k")).select("doc_id", "k.n", "k.set_id"))
     sizes = keyed.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.min("doc_id").alias("first_id"))
-    sets = stored(shared_grams(docs, sizes.select("set_id", "n"), words, percent))
+    sets = stored_columns(shared_grams(docs, sizes.select("set_id", "n"), words, percent))
     boundary = light_boundary(sets, percent)
     groups = connected_components(light_links(sets, boundary, percent).union(heavy_links(sets, boundary, percent)))
     named = sizes.join(groups, sizes["set_id"] == groups["id"], "left").select(

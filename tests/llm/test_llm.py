@@ -57,6 +57,10 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert ngram_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicate_steps_are_stored_by_column(docs):
+    assert all(file.endswith(".parquet") for file in ngram_join.near_duplicate_groups(docs).inputFiles() or [""])
+
+
 def test_repeated_passages_are_cut(docs, rows, empty):
     length = 40
     texts = [(t or "").encode() for _, t, *_ in rows]
