@@ -42,3 +42,20 @@ def test_few_players_list_all_others(spark, skills):
     assert sorted(zip(got["playerid"], got["similar_playerid"])) == [(7 * a, 7 * b) for a in range(4) for b in range(4) if a != b]
     assert similar.most_similar(players(spark, skills[:1])).count() == 0
     assert similar.most_similar(players(spark, skills).limit(0)).count() == 0
+
+
+def test_only_the_nearest_landmarks_are_put_in_order(monkeypatch):
+    rng = np.random.default_rng(5)
+    squares, sizes = rng.random((40, 1000)), rng.integers(0, 9, 1000)
+    sorted_columns, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda x, axis: sorted_columns.append(x.shape[1]) or argsort(x, axis=axis))
+    for enough, most in ((100, 64), (700, 256), (10_000, 1000)):
+        want = []
+        for row, distances_of_row in enumerate(squares):
+            held = 0
+            for landmark in argsort(distances_of_row):
+                if held <= enough and sizes[landmark]:
+                    want.append((row, landmark))
+                held += sizes[landmark]
+        assert list(zip(*similar._visited(squares, sizes, enough), strict=True)) == want
+        assert sorted_columns[-1] == most
